@@ -4,8 +4,9 @@ from fraudlake.sources.tables import (
     read_envelope,
     read_envelope_stream,
     read_table,
+    table_glob,
     table_path,
     with_publish_date,
 )
 
-__all__ = ["read_envelope", "read_envelope_stream", "read_table", "table_path", "with_publish_date"]
+__all__ = ["read_envelope", "read_envelope_stream", "read_table", "table_glob", "table_path", "with_publish_date"]

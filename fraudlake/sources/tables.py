@@ -29,6 +29,15 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(base: str, name: str) -> str:
+    """A glob that matches exactly table ``name`` inside ``base``, whether it is one file or a folder.
+
+    Streaming file sources watch folders; a glob lets one watch a single-file
+    table as well.
+    """
+    return f"{base.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table of the folder with its declared schema."""
     prepare(spark)
