@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlake.functions.payload import FIELDS, field, json_kind, parse_strict, utf8_ok
+from fraudlake.session import prepare
 
 # Error type raised by each rule.
 ERROR_TYPES = {
@@ -155,6 +156,7 @@ def validate(messages: DataFrame, data_col: str = "data", text_col: str | None =
     ``error_message``, the parse flags and the typed transaction fields
     ``tx_id, card_id, amount, currency, merchant_id, lat, lon, event_timestamp``.
     """
+    prepare(messages.sparkSession)
     base = messages.columns
     if text_col is None:
         staged = messages.select(

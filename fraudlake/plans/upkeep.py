@@ -12,33 +12,33 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is partitioned and clustered."""
+    """How a table is partitioned (a date column and the SQL expression deriving it) and clustered."""
 
     name: str
     partition_column: str
-    partition_value: Column
+    partition_value: str
     cluster_keys: tuple[str, ...]
     retention_days: int
 
 
 LAYOUTS = {
-    "raw_archive": Layout("raw_archive", "publish_date", F.to_date("publish_time"), ("ingestion_id",), 90),
-    "enriched_txns": Layout("enriched_txns", "event_date", F.col("event_date"), ("card_id", "risk_zone"), 90),
-    "fraud_summary": Layout("fraud_summary", "summary_date", F.col("summary_date"), (), 90),
-    "dead_letter_log": Layout("dead_letter_log", "pipeline_date", F.to_date("pipeline_timestamp"), (), 30),
+    "raw_archive": Layout("raw_archive", "publish_date", "to_date(publish_time)", ("ingestion_id",), 90),
+    "enriched_txns": Layout("enriched_txns", "event_date", "event_date", ("card_id", "risk_zone"), 90),
+    "fraud_summary": Layout("fraud_summary", "summary_date", "summary_date", (), 90),
+    "dead_letter_log": Layout("dead_letter_log", "pipeline_date", "to_date(pipeline_timestamp)", (), 30),
 }
 
 
 def with_partition(df: DataFrame, layout: Layout) -> DataFrame:
     if layout.partition_column in df.columns:
         return df
-    return df.withColumn(layout.partition_column, layout.partition_value)
+    return df.withColumn(layout.partition_column, F.expr(layout.partition_value))
 
 
 def write_partitioned(df: DataFrame, layout: Layout, path: str) -> None:

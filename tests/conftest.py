@@ -14,7 +14,8 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
+    checkpoints = tmp_path_factory.mktemp("checkpoints")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("fraudlake-tests")
@@ -22,6 +23,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", str(checkpoints))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
