@@ -100,25 +100,23 @@ def iso_timestamp(text: Column) -> Column:
     """UTC instant of an ISO 8601 string, or NULL when it is not one.
 
     Zone-less and date-only values are read as UTC, date-only as midnight, and
-    digits beyond microseconds are dropped.
+    digits beyond microseconds are dropped. The shape is checked with one
+    regular expression; the local part is then padded to a full
+    ``YYYY-MM-DDTHH:MM:SS[.ffffff]`` and cast, and the offset applied in
+    microseconds (offsets up to 23:59 are allowed).
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_PATTERN, i)
-
     matches = F.coalesce(text.rlike(TIMESTAMP_PATTERN), F.lit(False))
-    hh = F.when(part(4) == "", F.lit("00")).otherwise(part(4))
-    mi = F.when(part(5) == "", F.lit("00")).otherwise(part(5))
-    ss = F.when(part(6) == "", F.lit("00")).otherwise(part(6))
-    frac = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    local = F.concat(part(1), F.lit("-"), part(2), F.lit("-"), part(3), F.lit("T"),
-                     hh, F.lit(":"), mi, F.lit(":"), ss, F.lit("."), frac, F.lit("Z"))
-    zone = part(8)
-    off_h = F.when(zone.rlike("^[+-]"), F.substring(zone, 2, 2).cast("int")).otherwise(F.lit(0))
-    off_m = F.when(zone.rlike("^[+-]"), F.substring(zone, 5, 2).cast("int")).otherwise(F.lit(0))
+    zone = F.regexp_extract(text, r"(Z|[+-]\d{2}:\d{2})\z", 1)
+    local = F.substring(text, F.lit(1), F.length(text) - F.length(zone))
+    local = F.overlay(local, F.lit("T"), 11, 1)
+    padded = F.concat(local, F.substring(F.lit("0000-00-00T00:00:00"), F.length(local) + 1, F.lit(19)))
+    instant = F.try_to_timestamp(F.concat(F.substring(padded, 1, 26), F.lit("Z")))
+    signed = zone.rlike("^[+-]")
+    off_h = F.when(signed, F.substring(zone, 2, 2).cast("int")).otherwise(F.lit(0))
+    off_m = F.when(signed, F.substring(zone, 5, 2).cast("int")).otherwise(F.lit(0))
     sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     offset_us = (sign * (off_h * 3600 + off_m * 60)).cast("bigint") * F.lit(1_000_000)
-    instant = F.try_to_timestamp(local, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"))
-    valid = matches & (part(1) != "0000") & (off_h <= 23) & (off_m <= 59)
+    valid = matches & ~text.startswith("0000") & (off_h <= 23) & (off_m <= 59)
     return F.when(valid & instant.isNotNull(), F.timestamp_micros(F.unix_micros(instant) - offset_us))
 
 
@@ -156,7 +154,12 @@ def validate(messages: DataFrame, data_col: str = "data", text_col: str | None =
     ``error_message``, the parse flags and the typed transaction fields
     ``tx_id, card_id, amount, currency, merchant_id, lat, lon, event_timestamp``.
     """
-    prepare(messages.sparkSession)
+    spark = messages.sparkSession
+    prepare(spark)
+    if not messages.isStreaming and messages.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        # Parsing is CPU-bound: spread a small input (say, one row group) over
+        # every core. Large inputs already have many more splits than cores.
+        messages = messages.repartition(spark.sparkContext.defaultParallelism)
     base = messages.columns
     if text_col is None:
         staged = messages.select(

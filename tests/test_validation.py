@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 import pytest
@@ -190,10 +191,17 @@ def test_bronze_ids_are_stable_name_uuids(spark):
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 def test_checks_agree_with_brute_force_on_tables(spark, tables, scale):
     messages = read_envelope(spark, table_path(tables(scale), "bus_messages"))
-    rows = M.validate_messages(M.dedup_messages(messages)).select("data", "rule").collect()
+    rows = M.validate_messages(M.dedup_messages(messages)).select(
+        "data", "rule", "event_timestamp", "amount", "card_id").collect()
     assert rows
     mismatches = [(bytes(r.data)[:80], r.rule) for r in rows if rc.rule_of(bytes(r.data)) != r.rule]
     assert not mismatches, mismatches[:5]
+    for r in rows:
+        if r.rule is None:
+            rec = json.loads(bytes(r.data))
+            assert r.event_timestamp.replace(tzinfo=dt.timezone.utc) == rc.iso(rec["timestamp"]), rec["timestamp"]
+            assert r.card_id == rec["card_id"]
+            assert float(r.amount) == pytest.approx(float(rec["amount"]), abs=1e-9)
 
 
 def test_valid_filter_does_not_copy_the_parse(spark):
