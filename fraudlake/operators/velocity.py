@@ -169,3 +169,58 @@ HIGH_VELOCITY_ALERTS_SQL = _WINDOWED_SQL + """
 SELECT card_id, to_timestamp(k * 60) AS window_start, count(*)::BIGINT AS tx_count
 FROM w GROUP BY card_id, k HAVING count(*) > 5
 """
+
+
+def merchant_burst_alerts(txns: DataFrame, threshold: int = 10, length_s: int = WINDOW_SECONDS,
+                          slide_s: int = SLIDE_SECONDS) -> DataFrame:
+    """Merchant windows with more than ``threshold`` distinct transactions.
+
+    A burst of transactions at one merchant (many cards tried in a few
+    minutes) is the merchant-side mirror of card velocity. Counting goes
+    through the same per-minute buckets, so a very busy merchant spreads over
+    its minutes rather than landing on one task.
+    """
+    distinct = txns.dropDuplicates(["tx_id"])
+    counts = window_counts(distinct, "merchant_id", "event_timestamp", length_s, slide_s)
+    return counts.where(F.col("tx_count") > threshold).select("merchant_id", "window_start", "tx_count")
+
+
+def multi_zone_cards(silver: DataFrame, length_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
+    """Card windows (on event time) whose transactions fall in more than one risk zone.
+
+    A card used in two distant zones within five minutes suggests a cloned
+    card. Rows are first reduced to distinct (card, minute, zone) triples with
+    a map-side partial aggregate, so only those small triples are windowed.
+    """
+    n = _per_window(length_s, slide_s)
+    tx = silver.groupBy("tx_id").agg(*[F.min(c).alias(c) for c in ("card_id", "event_timestamp", "risk_zone")])
+    triples = tx.groupBy("card_id", bucket_of(F.col("event_timestamp"), slide_s).alias("_b"), "risk_zone").agg(
+        F.count("*").alias("_n"))
+    spread = triples.select("card_id", "risk_zone", "_n",
+                            F.explode(F.sequence(F.col("_b") - (n - 1), F.col("_b"))).alias("_k"))
+    per_window = spread.groupBy("card_id", "_k").agg(
+        F.count_distinct("risk_zone").alias("zones"),
+        F.sum("_n").cast("bigint").alias("transactions"),
+        F.array_sort(F.collect_set("risk_zone")).alias("risk_zones"),
+    )
+    return per_window.where(F.col("zones") > 1).select(
+        "card_id", bucket_start(F.col("_k"), slide_s).alias("window_start"), "transactions",
+        F.col("zones").cast("bigint").alias("zones"), "risk_zones")
+
+
+MERCHANT_BURST_ALERTS_SQL = """
+WITH tx AS (SELECT * FROM card_txns QUALIFY row_number() OVER (PARTITION BY tx_id) = 1),
+w AS (SELECT merchant_id, floor(epoch_us(event_timestamp) / 60000000)::BIGINT - i AS k FROM tx, range(0, 5) AS r(i))
+SELECT merchant_id, to_timestamp(k * 60) AS window_start, count(*)::BIGINT AS tx_count
+FROM w GROUP BY merchant_id, k HAVING count(*) > 10
+"""
+
+MULTI_ZONE_CARDS_SQL = """
+WITH tx AS (SELECT tx_id, min(card_id) AS card_id, min(event_timestamp) AS event_timestamp,
+                   min(risk_zone) AS risk_zone FROM enriched_txns GROUP BY tx_id),
+w AS (SELECT card_id, risk_zone, floor(epoch_us(event_timestamp) / 60000000)::BIGINT - i AS k
+      FROM tx, range(0, 5) AS r(i))
+SELECT card_id, to_timestamp(k * 60) AS window_start, count(*)::BIGINT AS transactions,
+       count(DISTINCT risk_zone)::BIGINT AS zones, list_sort(list(DISTINCT risk_zone)) AS risk_zones
+FROM w GROUP BY card_id, k HAVING count(DISTINCT risk_zone) > 1
+"""

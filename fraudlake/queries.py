@@ -147,6 +147,14 @@ def high_velocity_alerts(spark: SparkSession, base: str) -> DataFrame:
     return V.high_velocity_alerts(_txns(spark, base))
 
 
+def merchant_burst_alerts(spark: SparkSession, base: str) -> DataFrame:
+    return V.merchant_burst_alerts(_txns(spark, base))
+
+
+def multi_zone_cards(spark: SparkSession, base: str) -> DataFrame:
+    return V.multi_zone_cards(_silver(spark, base))
+
+
 def velocity_per_transaction(spark: SparkSession, base: str) -> DataFrame:
     return V.velocity_per_transaction(_silver(spark, base))
 
