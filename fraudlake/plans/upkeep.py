@@ -67,11 +67,11 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def expire_partitions(spark: SparkSession, path: str, layout: Layout, as_of: dt.date) -> list[dt.date]:
+def _expire_partitions(spark: SparkSession, path: str, layout: Layout, as_of: dt.date) -> list[dt.date]:
     """Delete the partitions of the table at ``path`` dated before ``as_of`` minus the retention.
 
     Only partition folders are listed (metadata, not rows); kept partitions
-    are not read or rewritten. Call it on tables this job wrote itself.
+    are not read or rewritten. Used only on a table written by the same call.
     """
     cutoff = as_of - dt.timedelta(days=layout.retention_days)
     root, fs = _fs(spark, path)
@@ -88,13 +88,17 @@ def expire_partitions(spark: SparkSession, path: str, layout: Layout, as_of: dt.
 
 
 def retention_sweep(spark: SparkSession, tables: dict[str, DataFrame], root: str, as_of: dt.date) -> DataFrame:
-    """Lay the tables out by their partition dates under ``root``, expire old partitions, report the rest."""
+    """Lay the tables out by their partition dates under ``root``, expire old partitions, report the rest.
+
+    Each table is written to a new folder under ``root`` (the write fails if it
+    exists), and partitions are dropped only from that folder.
+    """
     reports = []
     for name, df in tables.items():
         layout = LAYOUTS[name]
         path = f"{root.rstrip('/')}/{name}"
         with_partition(df, layout).write.mode("errorifexists").partitionBy(layout.partition_column).parquet(path)
-        expire_partitions(spark, path, layout, as_of)
+        _expire_partitions(spark, path, layout, as_of)
         reports.append(partition_counts(spark, path, layout))
     out = reports[0]
     for r in reports[1:]:

@@ -9,12 +9,13 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-import reference_checks as rc
+import brute_checks as rc
 from helpers import MISSING, envelopes, payload
 from fraudlake.functions.ids import INGESTION_NAMESPACE
 from fraudlake.operators import messages as M
 from fraudlake.sources import read_envelope, table_path
 
+# Payloads made up for the test, including deliberately corrupted bytes and text.
 CASES = [
     (payload(), None),
     (payload(currency="USD"), None),
