@@ -405,3 +405,25 @@ FROM enriched_txns WHERE event_date = DATE '2025-11-15'
 """
 
 SILVER_DEDUP_SQL = "SELECT DISTINCT * FROM enriched_txns"
+
+GOLD_DRIFT_REPORT_SQL = f"""
+WITH fresh AS ({DAILY_SUMMARY_SQL}),
+j AS (
+  SELECT coalesce(g.summary_date, s.summary_date) AS summary_date, g.summary_date IS NOT NULL AS in_gold,
+         s.summary_date IS NOT NULL AS in_silver, g.total_transactions AS stored_transactions,
+         s.total_transactions AS recomputed_transactions, g.total_flagged AS stored_flagged,
+         s.total_flagged AS recomputed_flagged,
+         g.total_transactions IS NOT DISTINCT FROM s.total_transactions
+         AND g.total_flagged IS NOT DISTINCT FROM s.total_flagged
+         AND g.total_amount_processed::DECIMAL(38,9) IS NOT DISTINCT FROM s.total_amount_processed::DECIMAL(38,9)
+         AND g.total_amount_flagged::DECIMAL(38,9) IS NOT DISTINCT FROM s.total_amount_flagged::DECIMAL(38,9)
+         AND g.avg_risk_score IS NOT DISTINCT FROM s.avg_risk_score
+         AND g.top_risk_zone IS NOT DISTINCT FROM s.top_risk_zone
+         AND g.high_velocity_cards IS NOT DISTINCT FROM s.high_velocity_cards
+         AND g.fraud_rate_pct IS NOT DISTINCT FROM s.fraud_rate_pct AS same
+  FROM fraud_summary g FULL OUTER JOIN fresh s ON g.summary_date = s.summary_date
+)
+SELECT summary_date, in_gold, in_silver, stored_transactions, recomputed_transactions, stored_flagged,
+       recomputed_flagged, in_gold AND in_silver AND same AS matches
+FROM j
+"""
