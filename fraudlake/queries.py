@@ -322,7 +322,7 @@ def dead_letter_windows(spark: SparkSession, base: str) -> DataFrame:
 def dead_letter_archive(spark: SparkSession, base: str) -> DataFrame:
     log = D.with_hour_parts(read_table(spark, base, "dead_letter_log"))
     out = new_work_dir(spark, "dead-letter-archive")
-    log.write.mode("errorifexists").partitionBy("year", "month", "day", "hour").json(out)
+    D.write_hourly_archive(log, out)
     return log
 
 
