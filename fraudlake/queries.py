@@ -27,7 +27,9 @@ from fraudlake.plans import replay as RP
 from fraudlake.plans import upkeep as U
 from fraudlake.plans.contracts import violations
 from fraudlake.session import new_work_dir, prepare
-from fraudlake.sources import read_envelope, read_table, table_glob, table_path, with_publish_date
+from fraudlake.sources import read_envelope, read_envelope_stream, read_table, table_glob, table_path, with_publish_date
+from fraudlake.streaming import ingest as SI
+from fraudlake.streaming import views as SV
 
 # Sample parameters of the parameterized jobs.
 GOLD_REFRESH_DAYS = (dt.date(2025, 11, 7), dt.date(2025, 11, 20))
@@ -338,47 +340,33 @@ def dead_letter_revalidate(spark: SparkSession, base: str) -> DataFrame:
 # Streaming jobs: each reads the feed as a stream, runs until all available
 # input is processed, and returns what its sinks hold.
 
-def _stream_paths(spark: SparkSession, name: str):
-    from fraudlake.streaming.ingest import StreamPaths
+def _stream_paths(spark: SparkSession, name: str) -> SI.StreamPaths:
+    return SI.StreamPaths(new_work_dir(spark, name))
 
-    return StreamPaths(new_work_dir(spark, name))
-
-
-def _feed(spark: SparkSession, base: str):
-    from fraudlake.sources import read_envelope_stream
 
+def _feed(spark: SparkSession, base: str) -> DataFrame:
     return read_envelope_stream(spark, table_glob(base, "bus_messages"))
 
 
 def ingest_stream(spark: SparkSession, base: str) -> DataFrame:
-    from fraudlake.streaming import ingest as SI
-
     paths = _stream_paths(spark, "ingest-stream")
     SI.await_all(SI.ingest_stream(spark, table_glob(base, "bus_messages"), paths))
     return SI.read_silver_sink(spark, paths)
 
 
 def stream_velocity(spark: SparkSession, base: str) -> DataFrame:
-    from fraudlake.streaming import ingest as SI
-    from fraudlake.streaming import views as SV
-
     paths = _stream_paths(spark, "stream-velocity")
     SI.await_all([SV.velocity_query(_feed(spark, base), paths)])
     return spark.read.parquet(paths.sink("velocity"))
 
 
 def stream_high_velocity_alerts(spark: SparkSession, base: str) -> DataFrame:
-    from fraudlake.streaming import ingest as SI
-    from fraudlake.streaming import views as SV
-
     paths = _stream_paths(spark, "stream-alerts")
     SI.await_all([SV.velocity_query(_feed(spark, base), paths, threshold=5, name="alerts")])
     return spark.read.parquet(paths.sink("alerts"))
 
 
 def stream_bronze_append(spark: SparkSession, base: str) -> DataFrame:
-    from fraudlake.streaming import ingest as SI
-
     paths = _stream_paths(spark, "stream-bronze")
     SI.await_all([SI.bronze_query(_feed(spark, base), paths)])
     return spark.read.parquet(paths.sink("bronze")).select(
@@ -386,8 +374,6 @@ def stream_bronze_append(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_dead_letters(spark: SparkSession, base: str) -> DataFrame:
-    from fraudlake.streaming import ingest as SI
-
     paths = _stream_paths(spark, "stream-dead-letters")
     SI.await_all([SI.dead_letter_query(_feed(spark, base), paths)])
     schema = ("message_id string, publish_time timestamp, original_payload string, rule int, "
@@ -396,27 +382,18 @@ def stream_dead_letters(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_dedup_messages(spark: SparkSession, base: str) -> DataFrame:
-    from fraudlake.streaming import ingest as SI
-    from fraudlake.streaming import views as SV
-
     paths = _stream_paths(spark, "stream-dedup")
     SI.await_all([SV.dedup_query(_feed(spark, base), paths)])
     return read_envelope(spark, paths.sink("messages"))
 
 
 def stream_rule_counts(spark: SparkSession, base: str) -> DataFrame:
-    from fraudlake.streaming import ingest as SI
-    from fraudlake.streaming import views as SV
-
     paths = _stream_paths(spark, "stream-rule-counts")
     SI.await_all([SV.rule_counts_query(_feed(spark, base), paths)])
     return SV.latest_snapshot(spark, paths.sink("rule_counts")).select("rule", "error_type", "messages")
 
 
 def stream_zone_counts(spark: SparkSession, base: str) -> DataFrame:
-    from fraudlake.streaming import ingest as SI
-    from fraudlake.streaming import views as SV
-
     paths = _stream_paths(spark, "stream-zone-counts")
     SI.await_all([SV.zone_counts_query(_feed(spark, base), paths)])
     return SV.latest_snapshot(spark, paths.sink("zone_counts")).select(

@@ -14,8 +14,6 @@ from datetime import datetime, timedelta, timezone
 CARD = re.compile(r"CARD-[A-Z0-9]{8}\n?")
 TS = re.compile(r"(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2})(?::(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?)?(Z|[+-]\d{2}:\d{2})?")
 HEX32 = re.compile(r"[0-9a-fA-F]{32}")
-MERCHANT_SPACE = set(" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0     　") | {
-    chr(c) for c in range(0x2000, 0x200B)}
 
 FIELDS = ("tx_id", "card_id", "amount", "currency", "merchant_id", "lat", "lon", "timestamp")
 
@@ -96,7 +94,7 @@ def rule_of(data: bytes) -> int | None:
     if math.isnan(a) or not (0 < a < 1_000_000):
         return 9
     m = rec.get("merchant_id")
-    if not isinstance(m, str) or all(c in MERCHANT_SPACE for c in m):
+    if not isinstance(m, str) or m.strip() == "":
         return 10
     if k["currency"] in ("array", "object"):
         return 11
