@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlake.functions.payload import FIELDS, field, json_kind, parse_strict, utf8_ok
+from fraudlake.functions.payload import FIELDS, json_kind, object_fields, parse_strict, utf8_ok
 from fraudlake.session import prepare
 
 # Error type raised by each rule.
@@ -165,10 +165,11 @@ def validate(messages: DataFrame, data_col: str = "data", text_col: str | None =
         staged = messages.select(*base, F.col(text_col).isNotNull().alias("_utf8_ok"), F.col(text_col).alias("_text"))
 
     staged = staged.select(*base, "_utf8_ok", parse_strict(F.col("_text")).alias("_v"))
+    staged = staged.select(*base, "_utf8_ok", "_v", object_fields(F.col("_v")).alias("_obj"))
     staged = staged.select(
         *base, "_utf8_ok", "_v",
-        json_kind(F.col("_v")).alias("_top"),
-        *[field(F.col("_v"), k).alias(f"_f_{k}") for k in FIELDS],
+        F.when(F.col("_obj").isNotNull(), F.lit("object")).otherwise(json_kind(F.col("_v"))).alias("_top"),
+        *[F.col("_obj")[k].alias(f"_f_{k}") for k in FIELDS],
     )
     staged = staged.select(
         *base, "_utf8_ok", "_v", "_top",

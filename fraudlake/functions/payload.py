@@ -71,6 +71,20 @@ def field(value: Column, key: str) -> Column:
     return F.variant_get(value, f"$.{key}", "variant")
 
 
+# The transaction keys of an object as one struct of variants (names match case-sensitively).
+_FIELDS_STRUCT = "struct<" + ",".join(f"`{k}`:variant" for k in FIELDS) + ">"
+
+
+def object_fields(value: Column) -> Column:
+    """The transaction keys of a JSON object as a struct of variants, or NULL when not an object.
+
+    One lookup pass over the object replaces a lookup per key and a walk of
+    the whole value to learn its type. A key absent from the object is a SQL
+    NULL field; a JSON null is a variant null.
+    """
+    return F.try_variant_get(value, "$", _FIELDS_STRUCT)
+
+
 def parsed_columns(data: Column) -> dict[str, Column]:
     """Decode and parse one payload column.
 
