@@ -314,11 +314,11 @@ def table_contract_check(spark: SparkSession, base: str) -> DataFrame:
 # Dead letters
 
 def dead_letter_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Write the dead letters in one folder per 300-second window; report each window."""
     dead = M.dead_letters(_messages(spark, base))
-    out = new_work_dir(spark, "dead-letter-windows")
-    I.write_dead_letters(D.with_dlq_window(dead.withColumn("pipeline_timestamp", F.current_timestamp())), out)
-    return D.dead_letter_windows(spark.read.schema(
-        "message_id string, publish_time timestamp, error_type string").json(out))
+    stamped = D.with_dlq_window(dead.withColumn("pipeline_timestamp", F.current_timestamp())).checkpoint(eager=True)
+    I.write_dead_letters(stamped, new_work_dir(spark, "dead-letter-windows"))
+    return D.dead_letter_windows(stamped)
 
 
 def dead_letter_archive(spark: SparkSession, base: str) -> DataFrame:
