@@ -128,7 +128,7 @@ def silver_rescore_custom_zones(spark: SparkSession, base: str) -> DataFrame:
     out = new_work_dir(spark, "silver-rescored")
     rescored = R.rescore_with_zone_table(_silver(spark, base), read_table(spark, base, "risk_zones"))
     rescored.write.mode("errorifexists").partitionBy("event_date").parquet(out)
-    return spark.read.parquet(out).select(*rescored.columns)
+    return spark.read.schema(rescored.schema).parquet(out).select(*rescored.columns)
 
 
 # Velocity
@@ -286,7 +286,7 @@ def bronze_replay(spark: SparkSession, base: str) -> DataFrame:
     out = new_work_dir(spark, "silver-replay")
     rows = RP.replay(read_table(spark, base, "raw_archive"))
     rows.write.mode("errorifexists").partitionBy("event_date").parquet(out)
-    return spark.read.parquet(out).select(*I.SILVER_COLUMNS)
+    return spark.read.schema(I.SILVER_ROWS_SCHEMA).parquet(out).select(*I.SILVER_COLUMNS)
 
 
 def publish_transactions(spark: SparkSession, base: str) -> DataFrame:
@@ -357,19 +357,19 @@ def ingest_stream(spark: SparkSession, base: str) -> DataFrame:
 def stream_velocity(spark: SparkSession, base: str) -> DataFrame:
     paths = _stream_paths(spark, "stream-velocity")
     SI.await_all([SV.velocity_query(_feed(spark, base), paths)])
-    return spark.read.parquet(paths.sink("velocity"))
+    return spark.read.schema(SV.VELOCITY_SCHEMA).parquet(paths.sink("velocity"))
 
 
 def stream_high_velocity_alerts(spark: SparkSession, base: str) -> DataFrame:
     paths = _stream_paths(spark, "stream-alerts")
     SI.await_all([SV.velocity_query(_feed(spark, base), paths, threshold=5, name="alerts")])
-    return spark.read.parquet(paths.sink("alerts"))
+    return spark.read.schema(SV.VELOCITY_SCHEMA).parquet(paths.sink("alerts"))
 
 
 def stream_bronze_append(spark: SparkSession, base: str) -> DataFrame:
     paths = _stream_paths(spark, "stream-bronze")
     SI.await_all([SI.bronze_query(_feed(spark, base), paths)])
-    return spark.read.parquet(paths.sink("bronze")).select(
+    return spark.read.schema(SI.BRONZE_SINK_SCHEMA).parquet(paths.sink("bronze")).select(
         "ingestion_id", "raw_payload", "message_id", "publish_time", "publish_date")
 
 
@@ -390,11 +390,12 @@ def stream_dedup_messages(spark: SparkSession, base: str) -> DataFrame:
 def stream_rule_counts(spark: SparkSession, base: str) -> DataFrame:
     paths = _stream_paths(spark, "stream-rule-counts")
     SI.await_all([SV.rule_counts_query(_feed(spark, base), paths)])
-    return SV.latest_snapshot(spark, paths.sink("rule_counts")).select("rule", "error_type", "messages")
+    return SV.latest_snapshot(spark, paths.sink("rule_counts"), SV.RULE_COUNTS_SCHEMA).select(
+        "rule", "error_type", "messages")
 
 
 def stream_zone_counts(spark: SparkSession, base: str) -> DataFrame:
     paths = _stream_paths(spark, "stream-zone-counts")
     SI.await_all([SV.zone_counts_query(_feed(spark, base), paths)])
-    return SV.latest_snapshot(spark, paths.sink("zone_counts")).select(
+    return SV.latest_snapshot(spark, paths.sink("zone_counts"), SV.ZONE_COUNTS_SCHEMA).select(
         "event_date", "risk_zone", "transactions", "total_amount", "max_risk_score")

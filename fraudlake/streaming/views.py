@@ -12,6 +12,9 @@ from fraudlake.operators.risk import with_default_zone, with_score
 from fraudlake.streaming.ingest import StreamPaths, _start, deduplicated, velocity_counts
 
 
+VELOCITY_SCHEMA = "card_id string, window_start timestamp, tx_count bigint"
+
+
 def velocity_query(messages: DataFrame, paths: StreamPaths, threshold: int | None = None,
                    delay: str = "60 seconds", name: str = "velocity", available_now: bool = True) -> StreamingQuery:
     """Append each closed (card, window) count to Parquet; with ``threshold``, only counts above it."""
@@ -36,6 +39,17 @@ def _snapshot_writer(target: str):
     return write
 
 
+def _exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+RULE_COUNTS_SCHEMA = "rule int, error_type string, messages bigint"
+ZONE_COUNTS_SCHEMA = "event_date date, risk_zone string, transactions bigint, total_amount decimal(38,9), " \
+    "max_risk_score bigint"
+
+
 def rule_counts_query(messages: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Running count of distinct messages per validation outcome; each micro-batch writes a full snapshot."""
     counts = validate(deduplicated(messages)).groupBy("rule", "error_type").agg(F.count("*").alias("messages"))
@@ -53,8 +67,10 @@ def zone_counts_query(messages: DataFrame, paths: StreamPaths, available_now: bo
     return _start(writer, "zone_counts", paths, available_now)
 
 
-def latest_snapshot(spark, folder: str) -> DataFrame:
-    """The snapshot written by the last micro-batch of a running-count query."""
+def latest_snapshot(spark, folder: str, schema: str) -> DataFrame:
+    """The snapshot written by the last micro-batch of a running-count query (empty before the first)."""
+    if not _exists(spark, folder):
+        return spark.createDataFrame([], schema)
     df = spark.read.parquet(folder)
     last = df.agg(F.max("batch_id").alias("b"))
     return df.join(last, df["batch_id"] == last["b"], "left_semi").drop("batch_id")

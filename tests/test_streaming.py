@@ -99,7 +99,7 @@ def test_running_counts_match_batch(spark, tmp_path):
     paths = SI.StreamPaths(str(tmp_path / "out"))
     SI.await_all([SV.rule_counts_query(read_envelope_stream(spark, feed, 1), paths),
                   SV.zone_counts_query(read_envelope_stream(spark, feed, 1), paths)])
-    rules = {(r.rule, r.messages) for r in SV.latest_snapshot(spark, paths.sink("rule_counts")).collect()}
+    rules = {(r.rule, r.messages) for r in SV.latest_snapshot(spark, paths.sink("rule_counts"), SV.RULE_COUNTS_SCHEMA).collect()}
     assert rules == {(None, 2), (3, 1), (9, 1), (2, 1)}
-    zones = SV.latest_snapshot(spark, paths.sink("zone_counts")).collect()
+    zones = SV.latest_snapshot(spark, paths.sink("zone_counts"), SV.ZONE_COUNTS_SCHEMA).collect()
     assert [(r.risk_zone, r.transactions) for r in zones] == [("STANDARD", 2)]
