@@ -27,10 +27,14 @@ def _per_window(length_s: int, slide_s: int) -> int:
 
 
 def bucket_of(ts: Column, slide_s: int = SLIDE_SECONDS) -> Column:
-    """Index of the slide-sized bucket holding ``ts`` (floor division of epoch microseconds)."""
+    """Index of the slide-sized bucket holding ``ts``: floor division of epoch microseconds.
+
+    The remainder is subtracted first, so the division is of an exact multiple
+    and no rounding can move an instant across a bucket edge.
+    """
     us = F.unix_micros(ts)
-    size = slide_s * 1_000_000
-    return F.floor(us / F.lit(size)).cast("bigint")
+    size = F.lit(slide_s * 1_000_000)
+    return ((us - F.pmod(us, size)) / size).cast("bigint")
 
 
 def bucket_start(bucket: Column, slide_s: int = SLIDE_SECONDS) -> Column:
@@ -46,11 +50,21 @@ def assign_windows(df: DataFrame, time_col: str, length_s: int = WINDOW_SECONDS,
         *df.columns, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"))
 
 
+def _bucket_counts(df: DataFrame, key: str, time_col: str, slide_s: int, distinct_col: str | None) -> DataFrame:
+    """Rows (or distinct ``distinct_col`` values) per ``key`` and bucket, aggregated before the shuffle."""
+    n = F.count_distinct(distinct_col) if distinct_col else F.count("*")
+    return df.groupBy(key, bucket_of(F.col(time_col), slide_s).alias("_b")).agg(n.alias("_n"))
+
+
 def window_counts(df: DataFrame, key: str, time_col: str, length_s: int = WINDOW_SECONDS,
-                  slide_s: int = SLIDE_SECONDS) -> DataFrame:
-    """Rows per ``key`` and window holding at least one row: ``key, window_start, window_end, tx_count``."""
+                  slide_s: int = SLIDE_SECONDS, distinct_col: str | None = None) -> DataFrame:
+    """Rows per ``key`` and window holding at least one row: ``key, window_start, window_end, tx_count``.
+
+    With ``distinct_col`` the count is of distinct values of that column
+    (repeated rows sharing it are copies and count once).
+    """
     n = _per_window(length_s, slide_s)
-    buckets = df.groupBy(key, bucket_of(F.col(time_col), slide_s).alias("_b")).agg(F.count("*").alias("_n"))
+    buckets = _bucket_counts(df, key, time_col, slide_s, distinct_col)
     spread = buckets.select(key, "_n", F.explode(F.sequence(F.col("_b") - (n - 1), F.col("_b"))).alias("_k"))
     counts = spread.groupBy(key, "_k").agg(F.sum("_n").alias("tx_count"))
     return counts.select(
@@ -62,7 +76,7 @@ def window_counts(df: DataFrame, key: str, time_col: str, length_s: int = WINDOW
 
 
 def bucket_window_counts(df: DataFrame, key: str, time_col: str, length_s: int = WINDOW_SECONDS,
-                         slide_s: int = SLIDE_SECONDS) -> DataFrame:
+                         slide_s: int = SLIDE_SECONDS, distinct_col: str | None = None) -> DataFrame:
     """Per (key, bucket) that holds rows: the counts of the windows containing that bucket.
 
     ``_counts[i]`` is the count of the window starting ``i`` buckets before the
@@ -70,21 +84,24 @@ def bucket_window_counts(df: DataFrame, key: str, time_col: str, length_s: int =
     key, which are bounded by the key's time span, not by its number of rows.
     """
     n = _per_window(length_s, slide_s)
-    buckets = df.groupBy(key, bucket_of(F.col(time_col), slide_s).alias("_b")).agg(F.count("*").alias("_n"))
+    buckets = _bucket_counts(df, key, time_col, slide_s, distinct_col)
     by_time = Window.partitionBy(key).orderBy("_b")
     counts = [F.sum("_n").over(by_time.rangeBetween(-i, n - 1 - i)) for i in range(n)]
     return buckets.select(key, "_b", F.array(*counts).alias("_counts"))
 
 
 def with_window_counts(df: DataFrame, key: str, time_col: str, length_s: int = WINDOW_SECONDS,
-                       slide_s: int = SLIDE_SECONDS) -> DataFrame:
+                       slide_s: int = SLIDE_SECONDS, distinct_col: str | None = None) -> DataFrame:
     """Every row once per window containing ``time_col``, with ``window_start`` and ``window_tx_count``.
 
     ``window_tx_count`` is the number of rows with the same ``key`` in that
-    window, later rows included.
+    window, later rows included. With ``distinct_col``, rows sharing it are
+    copies: one copy is kept and counted.
     """
-    n = _per_window(length_s, slide_s)
-    counts = bucket_window_counts(df, key, time_col, length_s, slide_s)
+    _per_window(length_s, slide_s)
+    counts = bucket_window_counts(df, key, time_col, length_s, slide_s, distinct_col)
+    if distinct_col:
+        df = df.dropDuplicates([distinct_col])
     keyed = df.withColumn("_b", bucket_of(F.col(time_col), slide_s))
     joined = keyed.join(counts, [key, "_b"])
     out = joined.select(
@@ -108,14 +125,12 @@ def sliding_window_assignment(txns: DataFrame, length_s: int = WINDOW_SECONDS,
 
 def velocity_windows(txns: DataFrame, length_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
     """Distinct transactions per card and window, for every window holding at least one."""
-    distinct = txns.dropDuplicates(["tx_id"])
-    return window_counts(distinct, "card_id", "event_timestamp", length_s, slide_s)
+    return window_counts(txns, "card_id", "event_timestamp", length_s, slide_s, distinct_col="tx_id")
 
 
 def velocity_rows(txns: DataFrame, length_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> DataFrame:
     """Every distinct transaction once per window, with its card's count in that window."""
-    distinct = txns.dropDuplicates(["tx_id"])
-    rows = with_window_counts(distinct, "card_id", "event_timestamp", length_s, slide_s)
+    rows = with_window_counts(txns, "card_id", "event_timestamp", length_s, slide_s, distinct_col="tx_id")
     return rows.select("tx_id", "window_start", "card_id", "amount", "currency", "merchant_id",
                        "lat", "lon", "event_timestamp", "window_tx_count")
 
@@ -144,7 +159,7 @@ def velocity_per_transaction(silver: DataFrame) -> DataFrame:
 _WINDOWED_SQL = """
 WITH tx AS (SELECT * FROM card_txns QUALIFY row_number() OVER (PARTITION BY tx_id) = 1),
 w AS (
-  SELECT tx.*, floor(epoch_us(event_timestamp) / 60000000)::BIGINT - i AS k
+  SELECT tx.*, (epoch_us(event_timestamp) // 60000000) - i AS k
   FROM tx, range(0, 5) AS r(i)
 )
 """
@@ -180,8 +195,7 @@ def merchant_burst_alerts(txns: DataFrame, threshold: int = 10, length_s: int =
     through the same per-minute buckets, so a very busy merchant spreads over
     its minutes rather than landing on one task.
     """
-    distinct = txns.dropDuplicates(["tx_id"])
-    counts = window_counts(distinct, "merchant_id", "event_timestamp", length_s, slide_s)
+    counts = window_counts(txns, "merchant_id", "event_timestamp", length_s, slide_s, distinct_col="tx_id")
     return counts.where(F.col("tx_count") > threshold).select("merchant_id", "window_start", "tx_count")
 
 
@@ -210,7 +224,7 @@ def multi_zone_cards(silver: DataFrame, length_s: int = WINDOW_SECONDS, slide_s:
 
 MERCHANT_BURST_ALERTS_SQL = """
 WITH tx AS (SELECT * FROM card_txns QUALIFY row_number() OVER (PARTITION BY tx_id) = 1),
-w AS (SELECT merchant_id, floor(epoch_us(event_timestamp) / 60000000)::BIGINT - i AS k FROM tx, range(0, 5) AS r(i))
+w AS (SELECT merchant_id, (epoch_us(event_timestamp) // 60000000) - i AS k FROM tx, range(0, 5) AS r(i))
 SELECT merchant_id, to_timestamp(k * 60) AS window_start, count(*)::BIGINT AS tx_count
 FROM w GROUP BY merchant_id, k HAVING count(*) > 10
 """
@@ -218,7 +232,7 @@ FROM w GROUP BY merchant_id, k HAVING count(*) > 10
 MULTI_ZONE_CARDS_SQL = """
 WITH tx AS (SELECT tx_id, min(card_id) AS card_id, min(event_timestamp) AS event_timestamp,
                    min(risk_zone) AS risk_zone FROM enriched_txns GROUP BY tx_id),
-w AS (SELECT card_id, risk_zone, floor(epoch_us(event_timestamp) / 60000000)::BIGINT - i AS k
+w AS (SELECT card_id, risk_zone, (epoch_us(event_timestamp) // 60000000) - i AS k
       FROM tx, range(0, 5) AS r(i))
 SELECT card_id, to_timestamp(k * 60) AS window_start, count(*)::BIGINT AS transactions,
        count(DISTINCT risk_zone)::BIGINT AS zones, list_sort(list(DISTINCT risk_zone)) AS risk_zones
