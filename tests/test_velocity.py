@@ -66,3 +66,28 @@ def test_windows_per_transaction_from_silver(spark):
     ).withColumn("event_date", F.col("event_date").cast("date"))
     out = {r.tx_id: (r.windows, r.max_window_tx_count) for r in V.velocity_per_transaction(silver).collect()}
     assert out == {"x": (2, 7), "y": (0, None)}
+
+
+def test_other_window_lengths_match_brute_force(spark):
+    rng = random.Random(11)
+    rows = [(rng.choice("AB"), rng.uniform(-400, 400)) for _ in range(120)]
+    df = _txns(spark, rows)
+    times = [(f"t{i}", card, T + dt.timedelta(seconds=s)) for i, (card, s) in enumerate(rows)]
+    for length, slide in ((120, 30), (60, 60), (600, 120)):
+        got = {(r.card_id, r.window_start.replace(tzinfo=UTC)): r.tx_count
+               for r in V.window_counts(df, "card_id", "event_timestamp", length, slide).collect()}
+        expected = {}
+        for _, card, t in times:
+            first = (int(t.timestamp() * 1_000_000) // (slide * 1_000_000)) * slide
+            for k in range(length // slide):
+                start = dt.datetime.fromtimestamp(first - k * slide, UTC)
+                expected[(card, start)] = sum(
+                    1 for _, c2, t2 in times if c2 == card and start <= t2 < start + dt.timedelta(seconds=length))
+        assert got == expected, (length, slide)
+
+
+def test_window_length_must_be_a_multiple_of_the_slide(spark):
+    import pytest
+
+    with pytest.raises(ValueError):
+        V.window_counts(_txns(spark, [("A", 0)]), "card_id", "event_timestamp", 100, 60)
