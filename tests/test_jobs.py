@@ -16,6 +16,7 @@ UTC = dt.timezone.utc
 
 
 def test_ingest_writes_three_sinks(spark, tmp_path):
+    # Made-up transactions plus two deliberately corrupted payloads.
     payloads = [payload(tx_id=f"00000000-0000-4000-8000-{i:012d}") for i in range(6)] + [b"{", b"\xff"]
     msgs = envelopes(spark, payloads, step_s=30)
     msgs = msgs.unionByName(msgs.limit(2))

@@ -11,6 +11,7 @@ from fraudlake.plans.publish import encode_messages
 
 
 def test_encoded_messages_validate_and_parse_back(spark):
+    # Transactions made up for the test.
     utc = dt.timezone.utc
     rows = [
         ("550e8400-e29b-41d4-a716-446655440000", "CARD-A1B2C3D4", Decimal("150.000000000"), "CAD", "MERCH-001",

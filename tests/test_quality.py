@@ -23,6 +23,7 @@ def test_duplicate_transactions_normalize_uuid_spelling(spark):
 
 
 def test_dead_letter_windows_are_tumbling_300s(spark):
+    # Corrupted payloads made up for the test.
     df = envelopes(spark, [b"x", b"y", payload(), b"\xff"], start=T0 - dt.timedelta(seconds=1), step_s=100)
     out = D.dead_letter_windows(M.dead_letters(df)).orderBy("window_start").collect()
     assert [(r.window_start.replace(tzinfo=dt.timezone.utc), r.dead_letters, r.error_types) for r in out] == [

@@ -30,6 +30,7 @@ def _write_file(spark, folder, name, rows, order):
 
 
 def _msg(i, seconds, card="CARD-A1B2C3D4", body=None):
+    """A made-up message; ``body`` replaces the payload (some tests pass corrupted ones)."""
     data = body if body is not None else payload(card_id=card, tx_id=f"00000000-0000-4000-8000-{i:012d}")
     return (f"m{i}", T0 + dt.timedelta(seconds=seconds), data, None)
 
