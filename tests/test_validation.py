@@ -7,7 +7,6 @@ import json
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 import brute_checks as rc
 from helpers import MISSING, envelopes, payload
