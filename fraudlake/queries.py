@@ -227,14 +227,16 @@ def silver_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Deduplicate Silver in a day-partitioned table of its own, rewriting only the days that had repeats.
 
     One aggregation over all columns yields each distinct row with its number
-    of copies; it is checkpointed so the table can then be overwritten, day by
-    day, from it.
+    of copies; it is staged as a Parquet table so the Silver copy can then be
+    overwritten, day by day, from it.
     """
     silver = _silver(spark, base)
     path = new_work_dir(spark, "silver-dedup")
     silver.write.partitionBy("event_date").parquet(path)
     table = spark.read.schema(silver.schema).parquet(path)
-    counted = table.groupBy(*table.columns).agg(F.count("*").alias("_copies")).checkpoint(eager=True)
+    staging = new_work_dir(spark, "silver-dedup-counted")
+    table.groupBy(*table.columns).agg(F.count("*").alias("_copies")).write.parquet(staging)
+    counted = spark.read.parquet(staging)
     repeated = counted.where(F.col("_copies") > 1).select("event_date").distinct()
     fixed = counted.join(repeated, "event_date", "left_semi").select(*table.columns)
     (fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
