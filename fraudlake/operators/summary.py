@@ -9,7 +9,7 @@ many tasks rather than to one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlake.functions import risk as R
@@ -164,6 +164,25 @@ def card_risk_profile(silver: DataFrame) -> DataFrame:
                       "merchants", "first_seen", "last_seen", "peak_window_tx_count")
 
 
+def new_cards_daily(silver: DataFrame) -> DataFrame:
+    """Per event day: active cards, cards seen for the first time, and flagged transactions of those new cards.
+
+    A burst of never-seen cards with elevated-zone activity is a classic sign
+    of a compromised batch of card numbers. Transactions are first reduced to
+    one row per (card, day); a card's first day is then a window minimum over
+    at most one row per day, so even the busiest card stays a small partition.
+    """
+    per_card_day = transactions(silver).groupBy("card_id", "event_date").agg(
+        F.count_if(R.is_flagged(F.col("risk_zone"))).alias("flagged"))
+    first_day = F.min("event_date").over(Window.partitionBy("card_id"))
+    marked = per_card_day.withColumn("is_new", F.col("event_date") == first_day)
+    return marked.groupBy("event_date").agg(
+        F.count("*").alias("active_cards"),
+        F.count_if("is_new").alias("new_cards"),
+        F.sum(F.when(F.col("is_new"), F.col("flagged")).otherwise(0)).cast("bigint").alias("new_card_flagged"),
+    )
+
+
 def late_silver_rows(silver: DataFrame) -> DataFrame:
     """Transactions first ingested on a later UTC day than their event day."""
     tx = transactions(silver).select(
@@ -365,6 +384,16 @@ SELECT card_id, count(*)::BIGINT AS transactions,
 FROM tx GROUP BY card_id
 """
 
+NEW_CARDS_DAILY_SQL = TRANSACTIONS_SQL + """
+, first AS (SELECT card_id, min(event_date) AS first_day FROM tx GROUP BY card_id)
+SELECT t.event_date, count(DISTINCT t.card_id)::BIGINT AS active_cards,
+       count(DISTINCT CASE WHEN t.event_date = f.first_day THEN t.card_id END)::BIGINT AS new_cards,
+       count(*) FILTER (WHERE t.event_date = f.first_day
+                        AND t.risk_zone IN ('HIGH_RISK', 'MEDIUM_RISK'))::BIGINT AS new_card_flagged
+FROM tx t JOIN first f ON t.card_id = f.card_id
+GROUP BY t.event_date
+"""
+
 LATE_SILVER_ROWS_SQL = TRANSACTIONS_SQL + """
 SELECT tx_id, card_id, event_date, first_ingested,
        (CAST(first_ingested AT TIME ZONE 'UTC' AS DATE) - event_date)::INTEGER AS days_late

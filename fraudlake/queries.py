@@ -195,6 +195,10 @@ def card_risk_profile(spark: SparkSession, base: str) -> DataFrame:
     return S.card_risk_profile(_silver(spark, base))
 
 
+def new_cards_daily(spark: SparkSession, base: str) -> DataFrame:
+    return S.new_cards_daily(_silver(spark, base))
+
+
 def late_silver_rows(spark: SparkSession, base: str) -> DataFrame:
     return S.late_silver_rows(_silver(spark, base))
 
