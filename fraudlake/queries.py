@@ -26,6 +26,7 @@ from fraudlake.plans import publish as P
 from fraudlake.plans import replay as RP
 from fraudlake.plans import upkeep as U
 from fraudlake.plans.contracts import violations
+from fraudlake.schemas import JSON_TIMESTAMP_FORMAT
 from fraudlake.session import new_work_dir, prepare
 from fraudlake.sources import read_envelope, read_envelope_stream, read_table, table_glob, table_path, with_publish_date
 from fraudlake.streaming import ingest as SI
@@ -384,7 +385,7 @@ def stream_dead_letters(spark: SparkSession, base: str) -> DataFrame:
     SI.await_all([SI.dead_letter_query(_feed(spark, base), paths)])
     schema = ("message_id string, publish_time timestamp, original_payload string, rule int, "
               "error_type string, error_message string, window_start timestamp")
-    return spark.read.schema(schema).json(paths.sink("dead_letters"))
+    return spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(paths.sink("dead_letters"))
 
 
 def stream_dedup_messages(spark: SparkSession, base: str) -> DataFrame:

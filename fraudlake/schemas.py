@@ -84,6 +84,10 @@ ZONES = T.StructType([
     T.StructField("base_score", T.LongType()),
 ])
 
+# Timestamp format of the JSON-lines outputs: ISO 8601 with microseconds and offset, so
+# publish and pipeline times survive a write and a read unchanged.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 # Columns that may hold NULL; every other column of a table is required.
 NULLABLE = {
     "bronze": {"message_id"},

@@ -104,3 +104,14 @@ def test_running_counts_match_batch(spark, tmp_path):
     assert rules == {(None, 2), (3, 1), (9, 1), (2, 1)}
     zones = SV.latest_snapshot(spark, paths.sink("zone_counts"), SV.ZONE_COUNTS_SCHEMA).collect()
     assert [(r.risk_zone, r.transactions) for r in zones] == [("STANDARD", 2)]
+
+
+def test_streamed_dead_letters_equal_batch_ones(spark, tables):
+    from fraudlake import queries as q
+
+    folder = tables("sf0.001")
+    cols = ["message_id", "publish_time", "original_payload", "rule", "error_type", "error_message"]
+    streamed = q.stream_dead_letters(spark, folder)
+    assert sorted(streamed.select(*cols).collect()) == sorted(q.dead_letters(spark, folder).select(*cols).collect())
+    assert streamed.where(
+        F.col("window_start") != F.window("publish_time", "300 seconds").start).count() == 0
