@@ -76,11 +76,20 @@ def valid_transactions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dead_letters(spark: SparkSession, base: str) -> DataFrame:
-    return M.dead_letters(_messages(spark, base))
+    """Write the dead letters as stamped JSON lines and return them as written."""
+    out = new_work_dir(spark, "dead-letters")
+    I.write_dead_letter_lines(M.dead_letters(_messages(spark, base)), out)
+    return I.read_dead_letter_lines(spark, out).select(
+        "message_id", "publish_time", "original_payload", "rule", "error_type", "error_message")
 
 
 def bronze_rows(spark: SparkSession, base: str) -> DataFrame:
-    return M.bronze_rows(M.dedup_messages(_messages(spark, base)))
+    """Append every distinct message to a Bronze table partitioned by publish date; return the rows."""
+    out = new_work_dir(spark, "bronze")
+    rows = M.bronze_rows(M.dedup_messages(_messages(spark, base)))
+    I.write_bronze(rows.withColumn("ingestion_timestamp", F.current_timestamp()), out)
+    return spark.read.schema(SI.BRONZE_SINK_SCHEMA).parquet(out).select(
+        "ingestion_id", "raw_payload", "message_id", "publish_time", "publish_date")
 
 
 def validation_rule_counts(spark: SparkSession, base: str) -> DataFrame:
