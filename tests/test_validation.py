@@ -209,3 +209,18 @@ def test_valid_filter_does_not_copy_the_parse(spark):
     plan = M.valid_transactions(df)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Filter") == 1
     assert plan.index("Filter isnull(rule") < plan.index("Generate inline")
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_parse_report_agrees_with_brute_force_on_tables(spark, tables, scale):
+    messages = read_envelope(spark, table_path(tables(scale), "bus_messages"))
+    report = {r.message_id: r for r in M.parse_payloads(M.dedup_messages(messages)).collect()}
+    data = {r.message_id: bytes(r.data) for r in M.dedup_messages(messages).select("message_id", "data").collect()}
+    assert report.keys() == data.keys()
+    for mid, raw in data.items():
+        ok, jok, rec = rc.parse(raw)
+        r = report[mid]
+        is_obj = jok and isinstance(rec, dict)
+        assert (r.utf8_ok, r.json_ok, r.is_object) == (ok, jok, is_obj), raw[:80]
+        for k in rc.FIELDS:
+            assert getattr(r, f"{k}_type") == (rc.kind(rec, k) if is_obj else None), (k, raw[:80])
