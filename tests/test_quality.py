@@ -58,3 +58,21 @@ def test_publish_lag_is_seconds_between_event_and_publish(spark):
     r = Q.publish_lag_quantiles(M.valid_transactions(df)).collect()[0]
     assert (r.messages, r.p50, r.max_lag) == (1, 60.0, 60.0)
     assert r.publish_date == dt.date(2026, 3, 7)
+
+
+def test_duplicate_transactions_on_tables_match_brute_force(spark, tables):
+    import uuid
+
+    from fraudlake import queries as q
+
+    folder = tables("sf0.01")
+    valid = q.valid_transactions(spark, folder).select("message_id", "tx_id", "publish_time").collect()
+    groups = {}
+    for r in valid:
+        key = str(uuid.UUID(r.tx_id.replace("urn:", "").replace("uuid:", "").strip("{}").replace("-", "")))
+        groups.setdefault(key, []).append(r)
+    expected = {k: (len({x.message_id for x in v}), min(x.publish_time for x in v), max(x.publish_time for x in v))
+                for k, v in groups.items() if len({x.message_id for x in v}) >= 2}
+    got = {r.tx_id: (r.messages, r.first_publish, r.last_publish)
+           for r in q.duplicate_transactions(spark, folder).collect()}
+    assert got == expected and got
