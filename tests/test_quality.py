@@ -76,3 +76,21 @@ def test_duplicate_transactions_on_tables_match_brute_force(spark, tables):
     got = {r.tx_id: (r.messages, r.first_publish, r.last_publish)
            for r in q.duplicate_transactions(spark, folder).collect()}
     assert got == expected and got
+
+
+def test_reconciliation_balances_every_day_of_the_feed(spark, tables):
+    from fraudlake import queries as q
+
+    rows = q.ingest_reconciliation(spark, tables("sf0.001")).collect()
+    assert rows and all(r.balanced for r in rows)
+    assert sum(r.messages for r in rows) == q.dedup_messages(spark, tables("sf0.001")).count()
+
+
+def test_rule_counts_add_up_per_day(spark, tables):
+    from fraudlake import queries as q
+
+    folder = tables("odd")
+    counts = q.validation_rule_counts(spark, folder).groupBy("publish_date").sum("messages").collect()
+    per_day = q.read_message_envelope(spark, folder).dropDuplicates(["message_id"]).groupBy(
+        "publish_date").count().collect()
+    assert {r["publish_date"]: r["sum(messages)"] for r in counts} == {r["publish_date"]: r["count"] for r in per_day}
