@@ -31,7 +31,8 @@ def jobs() -> dict:
 def main(argv: list[str] | None = None) -> None:
     available = jobs()
     parser = argparse.ArgumentParser(prog="python -m fraudlake", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(available))
+    parser.add_argument("job", choices=sorted(available), metavar="JOB",
+                        help="one of: " + ", ".join(sorted(available)))
     parser.add_argument("tables", help="folder holding the tables as <name>.parquet")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
