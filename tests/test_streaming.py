@@ -115,3 +115,17 @@ def test_streamed_dead_letters_equal_batch_ones(spark, tables):
     assert sorted(streamed.select(*cols).collect()) == sorted(q.dead_letters(spark, folder).select(*cols).collect())
     assert streamed.where(
         F.col("window_start") != F.window("publish_time", "300 seconds").start).count() == 0
+
+
+def test_late_data_report_statuses(spark):
+    from fraudlake.streaming.late import late_data_report
+
+    w0 = dt.datetime(2026, 3, 7, 12, 0)
+    w1 = dt.datetime(2026, 3, 7, 12, 1)
+    schema = "card_id string, window_start timestamp, tx_count bigint"
+    batch = spark.createDataFrame([("A", w0, 3), ("A", w1, 2), ("B", w0, 1)], schema)
+    stream = spark.createDataFrame([("A", w0, 3), ("A", w1, 1)], schema)
+    got = {(r.card_id, r.window_start): (r.batch_count, r.stream_count, r.late_dropped, r.status)
+           for r in late_data_report(stream, batch).collect()}
+    assert got == {("A", w0): (3, 3, 0, "counted"), ("A", w1): (2, 1, 1, "late_dropped"),
+                   ("B", w0): (1, None, 1, "not_emitted")}
