@@ -1,0 +1,17 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from fraudlake.session import new_work_dir
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
+
+    The result has no lineage behind it, so a lost executor costs a reread only.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
