@@ -5,13 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlake.llm import secrets, simhash
+from fraudlake.llm import language, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(key: str, folds: int) -> Column:
+    """Fold of a row by the CRC-32 of its key as text."""
+    return F.crc32(F.col(key).cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the rows outside fold 2 of 4."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language.fit(docs.filter(_fold("doc_id", 4) != 2))
+    held_out = docs.select("doc_id", "text", (_fold("doc_id", 4) == 2).alias("held_out"))
+    return language.predict_language(held_out, model).drop("text")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups: four-word shingles, fingerprints linked at four differing bits or fewer."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
