@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlake.llm import language, secrets, simhash
+from fraudlake.llm import divergence, language, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +25,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.predict_language(held_out, model).drop("text")
 
 
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Repetition counts of every document and whether it reads like its language."""
+    docs = _table(spark, folder, "documents")
+    return divergence.quality_rules(docs.select("doc_id", "text"), divergence.references(docs)).drop("text")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups: four-word shingles, fingerprints linked at four differing bits or fewer."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
