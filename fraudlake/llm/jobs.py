@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlake.llm import divergence, language, secrets, simhash
+from fraudlake.llm import divergence, language, packing, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,6 +27,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.predict_language(held_out, model).drop("text")
 
 
+def _tokenizer(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents as pieces of training sequences of 2048 tokens, with a CRC-32 of each piece's ids."""
+    return packed(_table(spark, folder, "documents"))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Pack the texts of ``docs``; the ids of a piece are reduced to their CRC-32."""
+    pieces = packing.pack_sequences(docs.select("doc_id", "text"), _tokenizer("word_bpe_49k.json"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition counts of every document and whether it reads like its language."""
     docs = _table(spark, folder, "documents")
