@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlake.llm import divergence, language, packing, secrets, simhash
+from fraudlake.llm import byte_bpe, divergence, language, packing, secrets, simhash
+
+#: Pre-tokens of the byte-level vocabularies: contractions, words, numbers, other runs, white space.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,6 +48,19 @@ def packed(docs: DataFrame) -> DataFrame:
     )
 
 
+def byte_bpe_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to byte-level BPE ids and decoded again, as digests of both."""
+    tokens = byte_bpe.read_ranks(_tokenizer("byte_bpe_50k.tiktoken"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    coded = docs.select("doc_id", byte_bpe.encode(F.col("text"), tokens, SPLIT_PATTERN).alias("ids"))
+    return coded.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), tokens).alias("decoded")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition counts of every document and whether it reads like its language."""
     docs = _table(spark, folder, "documents")
