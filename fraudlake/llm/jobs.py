@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlake.llm import byte_bpe, divergence, language, packing, secrets, simhash
+from fraudlake.llm import attention_quality, byte_bpe, context_tree, divergence, language, packing, secrets, simhash
 
 #: Pre-tokens of the byte-level vocabularies: contractions, words, numbers, other runs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -22,6 +22,26 @@ def _fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels outside fold 0 of 5."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").select("doc_id", "quality")
+    weights = attention_quality.fit(docs.join(labels.filter(_fold("doc_id", 5) != 0), "doc_id"))
+    held_out = docs.withColumn("held_out", _fold("doc_id", 5) == 0)
+    return (
+        attention_quality.score_quality(held_out, weights)
+        .drop("text")
+        .withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    )
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document, learned from the rows outside fold 0 of 10."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", (_fold("doc_id", 10) == 0).alias("held_out"))
+    model = context_tree.fit(docs.filter(~F.col("held_out")))
+    return context_tree.score(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from the rows outside fold 2 of 4."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
