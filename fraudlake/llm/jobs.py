@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlake.llm import attention_quality, byte_bpe, context_tree, divergence, language, packing, secrets, simhash
+from fraudlake.llm import attention_quality, byte_bpe, context_tree, divergence, language, packing, product_quantization, secrets, simhash
 
 #: Pre-tokens of the byte-level vocabularies: contractions, words, numbers, other runs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -92,6 +92,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
 
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings linked to others of their label at a cosine of 0.98 or more."""
+    return product_quantization.near_duplicate_vectors(_table(spark, folder, "embeddings"), threshold=0.98)
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets per document: counts of the base kinds, a digest of their spans, and all spans."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
