@@ -155,4 +155,4 @@ def score_quality(docs: DataFrame, weights: Weights, text_col: str = "text") ->
             yield pd.Series(np.concatenate(found) if found else [], dtype="float64")
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "score"]
-    return docs.select(*kept, scores(F.col(text_col)).alias("score"))
+    return docs.select(*kept, scores.asNondeterministic()(F.col(text_col)).alias("score"))

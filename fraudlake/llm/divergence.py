@@ -165,14 +165,13 @@ def quality_rules(
         fits.append(F.struct((w / max_word_distance + c / max_class_distance).alias("both"), w.alias("w"), c.alias("c")))
     nearest = F.array_min(F.array(*fits)) if fits else F.expr("named_struct('both', 0D, 'w', 0D, 'c', 0D)")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return (
-        rows.withColumn("_fit", nearest)
-        .withColumn("base_failed", failed)
-        .select(
-            "row.*",
-            *results[:6],
-            F.col("_fit.c").alias("class_distance"),
-            F.col("_fit.w").alias("word_distance"),
-            (~failed & (F.col("_fit.c") <= max_class_distance) & (F.col("_fit.w") <= max_word_distance)).alias("kept"),
-        )
+    rows = rows.withColumn("_fit", nearest).withColumn("base_failed", failed)
+    close = (F.col("_fit.c") <= max_class_distance) & (F.col("_fit.w") <= max_word_distance)
+    verdict = F.struct(
+        *results[:6],
+        F.col("_fit.c").alias("class_distance"),
+        F.col("_fit.w").alias("word_distance"),
+        (~F.col("base_failed") & close).alias("kept"),
     )
+    # A generator: a filter on the verdict stays above it, and does not repeat the work below.
+    return rows.select("row", F.inline(F.array(verdict))).select("row.*", *results)

@@ -161,7 +161,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
             yield pd.DataFrame([own.predict(t) for t in texts], columns=["lang", "score"])
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
-    call: Column = predicted(F.col(text_col))
+    call: Column = predicted.asNondeterministic()(F.col(text_col))  # a filter on the result does not run it again
     return docs.select(*kept, call.alias("_language")).select(
         *kept, F.col("_language.lang").alias("lang_pred"), F.col("_language.score").alias("score")
     )
