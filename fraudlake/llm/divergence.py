@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ MAX_REPEATED_PERCENT = 30
 
 #: Character classes, each counted in what the ones before leave over; the last takes the rest.
 CLASSES = {
-    "small": r"\p{Ll}+",
+    "small": r"[a-z\p{Ll}]+",
     "capital": r"\p{Lu}+",
     "blank": r"\s+",
     "digit": r"\p{Nd}+",
@@ -76,16 +77,19 @@ def references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
 
 
 def js_distance(counts: Column, total: Column, usual: list[float]) -> Column:
-    """Jensen-Shannon distance (0 to 1) of a histogram of counts from usual shares."""
+    """Jensen-Shannon distance (0 to 1) of a histogram of counts from usual shares.
 
-    def term(count: Column, q: Column) -> Column:
-        p = count / total
+    The divergence is the entropy of the mean of both, less the mean of their entropies.
+    """
+    known = sum(q * math.log2(q) for q in usual if q > 0) / 2
+
+    def term(p: Column, q: Column) -> Column:
         mean = (p + q) / 2
-        part = lambda x: F.when(x > 0, x * F.log2(x / mean)).otherwise(0.0)
-        return part(p) + part(q)
+        return F.when(p > 0, p * F.log2(p) / 2 - mean * F.log2(mean)).when(q > 0, -mean * F.log2(mean)).otherwise(0.0)
 
-    terms = F.zip_with(counts, F.array(*map(F.lit, usual)), term)
-    return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2))
+    shares = F.transform(counts, lambda n: n / total)
+    terms = F.zip_with(shares, F.array(*map(F.lit, usual)), term)
+    return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(known), lambda x, y: x + y)))
 
 
 def _repeated_words(hashes: str) -> list[tuple[str, Column]]:
@@ -137,12 +141,12 @@ def quality_rules(
     text = F.coalesce(F.col(f"row.`{text_col}`") if text_col in docs.columns else F.col(text_col), F.lit(""))
     rows = docs.select(F.struct(*kept).alias("row")).withColumn("text", text)
     rows = _with_classes(rows).withColumn("_words", _words(F.col("text")))
-    lines = F.filter(F.split("text", "\n"), lambda line: F.length(F.regexp_replace(line, BLANKS, "")) > 0)
+    lines = F.filter(F.split("text", "\n"), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]")))
     rows = rows.withColumn("_lines", lines).select(
         "row",
         "classes",
         F.length("text").alias("_chars"),
-        F.length(F.regexp_replace("text", BLANKS, "")).cast("long").alias("word_chars"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.size("_words").cast("long").alias("n_words"),
@@ -162,10 +166,15 @@ def quality_rules(
         judged = lambda distance, enough: F.when(enough, distance).otherwise(0.0)
         w = judged(by_word, F.col("n_words") >= least_words)
         c = judged(by_class, F.col("_chars") >= least_chars)
-        fits.append(F.struct((w / max_word_distance + c / max_class_distance).alias("both"), w.alias("w"), c.alias("c")))
-    nearest = F.array_min(F.array(*fits)) if fits else F.expr("named_struct('both', 0D, 'w', 0D, 'c', 0D)")
+        fits.append(F.struct(w.alias("w"), c.alias("c")))
+    weighed = lambda f: F.struct(
+        (f["w"] / max_word_distance + f["c"] / max_class_distance).alias("both"), f["w"].alias("w"), f["c"].alias("c")
+    )
+    nearest = F.array_min(F.transform("_fits", weighed))
+    nothing = F.expr("array(named_struct('w', 0D, 'c', 0D))")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    rows = rows.withColumn("_fit", nearest).withColumn("base_failed", failed)
+    rows = rows.withColumn("_fits", F.array(*fits) if fits else nothing).withColumn("_fit", nearest)
+    rows = rows.withColumn("base_failed", failed)
     close = (F.col("_fit.c") <= max_class_distance) & (F.col("_fit.w") <= max_word_distance)
     verdict = F.struct(
         *results[:6],

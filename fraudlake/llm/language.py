@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -33,42 +32,45 @@ class Table:
     places: dict[str, int]
     logs: np.ndarray
 
-    def mean(self, items: list[str]) -> np.ndarray | None:
-        """Mean row of the items that the table has."""
-        rows = [self.places[item] for item in items if item in self.places]
-        return self.logs[rows].mean(axis=0) if rows else None
 
-
-@dataclass
 class LanguageModel:
     """Log frequencies per language of words and of n-grams, the longest first."""
 
-    languages: list[str]
-    words: Table
-    grams: dict[int, Table]
-    known: dict[str, np.ndarray] = field(default_factory=dict)
+    def __init__(self, languages: list[str], words: Table, by_size: dict[int, Table]):
+        self.languages, self.words, self.by_size = languages, words, by_size
+        self.known: dict[str, int] = {}
+        self.scores = np.zeros((KNOWN_AT_ONCE, len(languages)))
 
-    def word_score(self, word: str) -> np.ndarray:
+    def word_score(self, word: str) -> np.ndarray | float:
         """Log score per language: the word's own, else of its longest known n-grams, else nothing."""
-        score = self.words.mean([word])
-        for size, table in self.grams.items():
-            if score is None:
-                score = table.mean(grams(word, size))
-        return np.zeros(len(self.languages)) if score is None else score
+        place = self.words.places.get(word)
+        if place is not None:
+            return self.words.logs[place]
+        for size, table in self.by_size.items():
+            rows = [row for row in map(table.places.get, grams(word, size)) if row is not None]
+            if rows:
+                return table.logs[rows].sum(axis=0) / len(rows)
+        return 0.0
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Rows of ``scores`` for the words, each different word scored once while it is remembered."""
+        fresh = set(words).difference(self.known)
+        if len(self.known) + len(fresh) > len(self.scores):
+            self.known.clear()
+            fresh = set(words)
+        for word in fresh:
+            self.scores[len(self.known)] = self.word_score(word)
+            self.known[word] = len(self.known)
+        return np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Most likely language and its share of the likelihood; ``und`` and 0 without a letter."""
-        words = Counter(WORD.findall((text or "").lower()))
+        words = WORD.findall((text or "").lower())
         if not words or not self.languages:
             return UNDETERMINED, 0.0
         total = np.zeros(len(self.languages))
-        for word, count in words.items():
-            score = self.known.get(word)
-            if score is None:
-                if len(self.known) >= KNOWN_AT_ONCE:
-                    self.known.clear()
-                score = self.known[word] = self.word_score(word)
-            total += count * score
+        for at in range(0, len(words), KNOWN_AT_ONCE):
+            total += self.scores[self._places(words[at : at + KNOWN_AT_ONCE])].sum(axis=0)
         likelihood = np.exp(total - total.max())
         best = int(np.argmax(likelihood))
         return self.languages[best], float(likelihood[best] / likelihood.sum())
@@ -150,8 +152,8 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
     Null texts and texts without a letter get ``und`` and 0. Equal scores go to
     the language first in alphabetical order.
     """
-    tables = [(table.places, table.logs) for table in (model.words, *model.grams.values())]
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, list(model.grams), tables))
+    tables = [(table.places, table.logs) for table in (model.words, *model.by_size.values())]
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, list(model.by_size), tables))
 
     @F.pandas_udf("lang string, score double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

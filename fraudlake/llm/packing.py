@@ -10,7 +10,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KNOWN_AT_ONCE = 500_000
+KNOWN_AT_ONCE = 1_000_000
+WORDS_TOGETHER = 1000
+WORD_END, STOPS = "</w>", b".,;:!?*$%&#|"
 #: Text behind one packing pool: about a thousand examples, of which one sequence stays unfilled.
 POOL_BYTES = 4_000_000
 
@@ -18,8 +20,9 @@ POOL_BYTES = 4_000_000
 class WordEncoder:
     """Token ids of whole texts, each different word tokenized once.
 
-    For tokenizers that drop white space and never join tokens across it, so
-    that a text's ids are those of its words in turn.
+    For tokenizers that ignore case, drop white space, split words from stops
+    and mark the last token of each, so that a text's ids are those of its words
+    in turn.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -27,22 +30,41 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[bytes, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        words = text.encode("utf-8", "replace").split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            fresh = [word for word in dict.fromkeys(words) if word not in self.known]
-        if len(self.known) + len(fresh) > KNOWN_AT_ONCE:
+        words = text.encode("utf-8", "replace").lower().split()
+        fresh = set(words).difference(self.known)
+        if len(self.known) + 2 * len(fresh) > KNOWN_AT_ONCE:
             self.known.clear()
-            fresh = list(dict.fromkeys(words))
-        found = self.tokenizer.encode_batch([word.decode() for word in fresh], add_special_tokens=False)
-        self.known.update((word, np.array(e.ids, dtype="<u4").tobytes()) for word, e in zip(fresh, found))
+            fresh = set(words)
+        # Stops behind a word are tokens of their own, so words that differ in them share a stem.
+        stems = {word: stem if (stem := word.rstrip(STOPS)).decode()[-1:].isalnum() else word for word in fresh}
+        parts = {*stems.values(), *(word[len(stem) :] for word, stem in stems.items())}
+        self._learn(list(parts.difference(self.known)))
+        for word, stem in stems.items():
+            self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
         return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Tokenize words side by side; a word of letters ends at the first id that ends a word."""
+        texts = {word: word.decode() for word in words}
+        plain = [word for word, text in texts.items() if text.lower().isalpha()]
+        for at in range(0, len(plain), WORDS_TOGETHER):
+            some = plain[at : at + WORDS_TOGETHER]
+            joined = " ".join(map(texts.__getitem__, some))
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
+            cuts = [0, *((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()]
+            data = ids.tobytes()
+            self.known.update((word, data[a:b]) for word, a, b in zip(some, cuts, cuts[1:], strict=False))
+        others = [word for word in words if word not in self.known]
+        found = self.tokenizer.encode_batch_fast([texts[word] for word in others], add_special_tokens=False)
+        self.known.update((word, np.array(e.ids, dtype="<u4").tobytes()) for word, e in zip(others, found))
+
 
 def token_ids(text: Column, tokenizer_json: str, end_id: int) -> Column:
     """Token ids of a text column with ``end_id`` behind them, as binary of four bytes an id.
