@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KNOWN_AT_ONCE = 1_000_000
-WORDS_TOGETHER = 1000
+TEXTS_TOGETHER, WORDS_TOGETHER = 200, 1000
 WORD_END, STOPS = "</w>", b".,;:!?*$%&#|"
 #: Text behind one packing pool: about a thousand examples, of which one sequence stays unfilled.
 POOL_BYTES = 4_000_000
@@ -35,20 +35,20 @@ class WordEncoder:
         self.ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[bytes, bytes] = {}
 
-    def __call__(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        words = text.encode("utf-8", "replace").lower().split()
-        fresh = set(words).difference(self.known)
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        split = [text.encode("utf-8", "replace").lower().split() for text in texts]
+        fresh = set().union(*split).difference(self.known)
         if len(self.known) + 2 * len(fresh) > KNOWN_AT_ONCE:
             self.known.clear()
-            fresh = set(words)
+            fresh = set().union(*split)
         # Stops behind a word are tokens of their own, so words that differ in them share a stem.
         stems = {word: stem if (stem := word.rstrip(STOPS)).decode()[-1:].isalnum() else word for word in fresh}
         parts = {*stems.values(), *(word[len(stem) :] for word, stem in stems.items())}
         self._learn(list(parts.difference(self.known)))
         for word, stem in stems.items():
             self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
-        return b"".join(map(self.known.__getitem__, words))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def _learn(self, words: list[bytes]) -> None:
         """Tokenize words side by side; a word of letters ends at the first id that ends a word."""
@@ -78,7 +78,8 @@ def token_ids(text: Column, tokenizer_json: str, end_id: int) -> Column:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = WordEncoder(tokenizer_json)
         for texts in batches:
-            yield pd.Series([encoder(t or "") + end for t in texts])
+            blocks = (texts.iloc[at : at + TEXTS_TOGETHER] for at in range(0, len(texts), TEXTS_TOGETHER))
+            yield pd.Series([ids + end for block in blocks for ids in encoder([t or "" for t in block])], dtype=object)
 
     return ids(text)
 
