@@ -79,8 +79,7 @@ class ContextTree:
     def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
         self.levels = levels
         self.depth = len(levels) - 1
-        self.keys = np.full(1 << CACHE_BITS, -1, dtype=np.int64)
-        self.logs = np.zeros(1 << CACHE_BITS, dtype=np.float32)
+        self.keys = self.logs = np.empty(0)
 
     @classmethod
     def build(cls, tables: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
@@ -142,6 +141,9 @@ class ContextTree:
 
     def log2(self, runs: np.ndarray) -> np.ndarray:
         """As :meth:`_compute`, remembering the runs seen."""
+        if not len(self.keys):
+            self.keys = np.full(1 << CACHE_BITS, -1, dtype=np.int64)
+            self.logs = np.zeros(1 << CACHE_BITS, dtype=np.float32)
         spread = runs.view(np.uint64) * np.uint64(SPREAD)
         slot = (spread >> np.uint64(64 - CACHE_BITS)).astype(np.int64)
         found = self.logs[slot]
@@ -218,7 +220,7 @@ class CorpusModel:
     tree: ContextTree
 
 
-def fit(docs: DataFrame, text_col: str = "text", depth: int = 5, contexts: int = 1 << 18) -> CorpusModel:
+def fit(docs: DataFrame, text_col: str = "text", depth: int = 5, contexts: int = 1 << 17) -> CorpusModel:
     """Count every text and weigh the tree of contexts of up to ``depth`` bytes (6 at most).
 
     The tree keeps the contexts that precede at least one in ``contexts`` bytes

@@ -43,7 +43,8 @@ class WordEncoder:
             self.known.clear()
             fresh = set().union(*split)
         # Stops behind a word are tokens of their own, so words that differ in them share a stem.
-        stems = {word: stem if (stem := word.rstrip(STOPS)).decode()[-1:].isalnum() else word for word in fresh}
+        stems = {word: word.rstrip(STOPS) for word in fresh}
+        stems = {w: s if s[-1:].isalnum() or s.decode()[-1:].isalnum() else w for w, s in stems.items()}
         parts = {*stems.values(), *(word[len(stem) :] for word, stem in stems.items())}
         self._learn(list(parts.difference(self.known)))
         for word, stem in stems.items():
