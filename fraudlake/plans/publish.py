@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,14 +19,17 @@ def iso_utc(ts: Column) -> Column:
         F.concat(base, F.lit("."), F.lpad(micros.cast("string"), 6, "0"), F.lit("Z")))
 
 
-def encode_messages(txns: DataFrame, id_prefix: str = "pub-") -> DataFrame:
+def encode_messages(txns: DataFrame, id_prefix: str | None = None) -> DataFrame:
     """One envelope per transaction row (repeated rows stay, each its own message).
 
     The payload is UTF-8 JSON with exactly the eight transaction keys; amount
     is a JSON number equal to the decimal and lat/lon round-trip to the same
-    doubles. Message ids are unique per row and need no shuffle; the publish
-    time is the event time; attributes are NULL.
+    doubles. Message ids are unique per row and need no shuffle; unless a prefix
+    is given, they hold an id of the call, so two calls never share one. The
+    publish time is the event time; attributes are NULL.
     """
+    if id_prefix is None:
+        id_prefix = f"pub-{uuid.uuid4().hex}-"
     payload = F.to_json(F.struct(
         F.col("tx_id"), F.col("card_id"), F.col("amount"), F.col("currency"), F.col("merchant_id"),
         F.col("lat"), F.col("lon"), iso_utc(F.col("event_timestamp")).alias("timestamp")))

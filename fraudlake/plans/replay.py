@@ -30,7 +30,7 @@ def archived_messages(bronze: DataFrame) -> DataFrame:
     """
     key = F.coalesce(F.col("message_id"), F.col("ingestion_id"))
     first = F.min(F.struct("ingestion_timestamp", "ingestion_id", "raw_payload", "publish_time"))
-    return bronze.groupBy(key.alias("message_key")).agg(first.alias("m")).select(
+    return bronze.groupBy(F.col("message_id").isNull().alias("unnamed"), key.alias("message_key")).agg(first.alias("m")).select(
         "message_key", F.col("m.raw_payload").alias("raw_payload"), F.col("m.publish_time").alias("publish_time"))
 
 

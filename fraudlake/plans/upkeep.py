@@ -87,12 +87,14 @@ def _expire_partitions(spark: SparkSession, path: str, layout: Layout, as_of: dt
     return sorted(dropped)
 
 
-def retention_sweep(spark: SparkSession, tables: dict[str, DataFrame], root: str, as_of: dt.date) -> DataFrame:
+def retention_sweep(spark: SparkSession, tables: dict[str, DataFrame], root: str,
+                    as_of: dt.date | None = None) -> DataFrame:
     """Lay the tables out by their partition dates under ``root``, expire old partitions, report the rest.
 
     Each table is written to a new folder under ``root`` (the write fails if it
     exists), and partitions are dropped only from that folder.
     """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
     reports = []
     for name, df in tables.items():
         layout = LAYOUTS[name]

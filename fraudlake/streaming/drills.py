@@ -55,17 +55,21 @@ def release(spark: SparkSession, files: list[str], feed: str, first_index: int =
 
 
 def ingest_stream_restart(spark: SparkSession, base: str) -> DataFrame:
-    """Run the streaming ingest over the first half of the feed, stop, then resume over all of it."""
+    """Stop the streaming ingest while it still has input, then resume from its checkpoints to the end."""
     prepare(spark)
     root = new_work_dir(spark, "restart-drill")
     feed = f"{root}/feed"
     messages = read_envelope(spark, table_path(base, "bus_messages"))
     paths = SI.StreamPaths(f"{root}/sinks")
     files = stage_chunks(spark, messages, f"{root}/staging")
-    half = len(files) // 2
-    release(spark, files[:half], feed)
-    SI.await_all(SI.ingest_stream(spark, f"{feed}/chunk-*", paths, max_files_per_trigger=1))
-    release(spark, files[half:], feed, half)
+    release(spark, files, feed)
+    running = SI.ingest_stream(spark, f"{feed}/chunk-*", paths, max_files_per_trigger=1, available_now=False)
+    for query in running:
+        while query.isActive and not query.recentProgress:
+            time.sleep(0.05)
+        query.stop()
+        if query.exception() is not None:
+            raise query.exception()
     SI.await_all(SI.ingest_stream(spark, f"{feed}/chunk-*", paths, max_files_per_trigger=1))
     bronze = spark.read.schema(SI.BRONZE_SINK_SCHEMA).parquet(paths.sink("bronze"))
     dead = spark.read.schema("message_id string").json(paths.sink("dead_letters"))

@@ -29,3 +29,12 @@ def test_encoded_messages_validate_and_parse_back(spark):
     back = sorted((r.tx_id, r.card_id, r.amount, r.currency, r.merchant_id, r.lat, r.lon,
                    r.event_timestamp.replace(tzinfo=utc)) for r in checked)
     assert back == sorted(rows)
+
+
+def test_two_calls_share_no_message_id(spark):
+    # A transaction made up for the test.
+    row = ("0b9fd1b6-6f2a-4f57-9c39-0d6f6ad1c001", "CARD-Q7M2X9L4", Decimal("12.5"), "EUR", "Kiosk 7", 48.2, 16.4,
+           dt.datetime(2026, 4, 18, 9, 15, tzinfo=dt.timezone.utc))
+    txns = spark.createDataFrame([row], schemas.TRANSACTION)
+    both = encode_messages(txns).unionByName(encode_messages(txns))
+    assert M.dedup_messages(both).count() == 2

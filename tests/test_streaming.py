@@ -128,4 +128,37 @@ def test_late_data_report_statuses(spark):
     got = {(r.card_id, r.window_start): (r.batch_count, r.stream_count, r.late_dropped, r.status)
            for r in late_data_report(stream, batch).collect()}
     assert got == {("A", w0): (3, 3, 0, "counted"), ("A", w1): (2, 1, 1, "late_dropped"),
-                   ("B", w0): (1, None, 1, "not_emitted")}
+                   ("B", w0): (1, None, 0, "not_emitted")}
+
+
+def test_late_rows_count_in_open_windows(spark, tmp_path):
+    feed = _feed(tmp_path)
+    # The row at 400 s comes several micro-batches after the one at 700 s; its windows from 180 s on end after the watermark.
+    times = [10, 390, 700, 705, 710, 400, 9000, 9001]
+    for n, s in enumerate(times):
+        _write_file(spark, feed, f"f{n}", [_msg(n, s)], n + 1)
+    paths = SI.StreamPaths(str(tmp_path / "out"))
+    SI.await_all([SV.velocity_query(read_envelope_stream(spark, feed, 1), paths, delay="200 seconds")])
+    streamed = {(r.card_id, r.window_start): r.tx_count for r in spark.read.parquet(paths.sink("velocity")).collect()}
+    batch_input = spark.createDataFrame([_msg(n, s) for n, s in enumerate(times)], schemas.ENVELOPE)
+    closed = (T0 + dt.timedelta(seconds=510)).replace(tzinfo=None)
+    for r in window_counts(M.valid_transactions(batch_input), "card_id", "publish_time").collect():
+        end = r.window_start + dt.timedelta(seconds=300)
+        if closed < end < (T0 + dt.timedelta(seconds=8700)).replace(tzinfo=None):
+            assert streamed[(r.card_id, r.window_start)] == r.tx_count
+
+
+def test_silver_restart_without_the_last_commit_record(spark, tmp_path):
+    feed = _feed(tmp_path)
+    paths = SI.StreamPaths(str(tmp_path / "out"))
+    for n, s in enumerate([0, 30, 2000]):
+        _write_file(spark, feed, f"f{n}", [_msg(n, s)], n + 1)
+    run = lambda: SI.await_all([SI.silver_query(read_envelope_stream(spark, feed, 1), paths)])
+    run()
+    before = sorted(SI.read_silver_sink(spark, paths).select("message_id", "window_start").collect())
+    commits = os.path.join(paths.checkpoint("silver"), "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    run()
+    assert sorted(SI.read_silver_sink(spark, paths).select("message_id", "window_start").collect()) == before
