@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import struct
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -96,8 +97,8 @@ class ByteBpe:
         if len(self.known) + len(fresh) > KNOWN_AT_ONCE:
             self.known.clear()
             fresh = list(dict.fromkeys(pieces))
-        self.known.update((p, np.array(ids, dtype="<i4").tobytes()) for p, ids in zip(fresh, self._ids(fresh)))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), dtype="<i4")
+        self.known.update((p, array("i", ids).tobytes()) for p, ids in zip(fresh, self._ids(fresh)))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), dtype="i4")
 
 
 def encode(text: Column, tokens: list[bytes], pattern: str) -> Column:

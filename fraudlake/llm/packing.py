@@ -38,10 +38,11 @@ class WordEncoder:
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [text.encode("utf-8", "replace").lower().split() for text in texts]
-        fresh = set().union(*split).difference(self.known)
+        words = set().union(*split)
+        fresh = words.difference(self.known)
         if len(self.known) + 2 * len(fresh) > KNOWN_AT_ONCE:
             self.known.clear()
-            fresh = set().union(*split)
+            fresh = words
         # Stops behind a word are tokens of their own, so words that differ in them share a stem.
         stems = {word: word.rstrip(STOPS) for word in fresh}
         stems = {w: s if s[-1:].isalnum() or s.decode()[-1:].isalnum() else w for w, s in stems.items()}
@@ -49,7 +50,9 @@ class WordEncoder:
         self._learn(list(parts.difference(self.known)))
         for word, stem in stems.items():
             self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        # The words of these texts alone stay in the core's cache while the texts are put together.
+        here = {word: self.known[word] for word in words}
+        return [b"".join(map(here.__getitem__, text)) for text in split]
 
     def _learn(self, words: list[bytes]) -> None:
         """Tokenize words side by side; a word of letters ends at the first id that ends a word."""
