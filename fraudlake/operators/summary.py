@@ -106,6 +106,30 @@ def daily_summary(silver: DataFrame, grain: str = "transaction", flagged_by: str
     return out.select(*GOLD_COLUMNS)
 
 
+def summary_by_publish_time(silver: DataFrame) -> DataFrame:
+    """Daily summary by the day transactions were published, with what a refresh by event day misses.
+
+    Silver windows run on publish time, so a transaction's latest window opens
+    in its minute of publishing; without windows its first ingestion counts.
+    ``missed_*`` cover the transactions of an event day published later.
+    """
+    tx = silver.groupBy("tx_id", "card_id", "event_date", "amount", "risk_zone", "risk_score").agg(
+        F.to_date(F.coalesce(F.max("window_start"), F.min("ingestion_timestamp"))).alias("publish_date"),
+        F.max("window_tx_count").alias("window_tx_count"))
+    flagged = R.is_flagged(F.col("risk_zone"))
+    published = summarize(tx, [F.col("publish_date").alias("summary_date")], flagged,
+                          F.when(flagged, F.col("risk_zone"))).select(*GOLD_COLUMNS)
+    late = F.col("publish_date") > F.col("event_date")
+    missed = tx.groupBy(F.col("event_date").alias("summary_date")).agg(
+        F.count_if(late).alias("missed_transactions"),
+        F.count_if(late & flagged).alias("missed_flagged"),
+        money_2dp(F.sum(F.when(late, F.col("amount")))).alias("missed_amount"))
+    both = published.join(missed, "summary_date", "full")
+    return both.select("summary_date", *[
+        F.col(f.name) if f.name == "top_risk_zone" else F.coalesce(f.name, F.lit(0).cast(f.dataType)).alias(f.name)
+        for f in both.schema.fields[1:]])
+
+
 def zone_daily_breakdown(silver: DataFrame) -> DataFrame:
     """Per day and zone: transactions, exact amount, mean and largest score."""
     return transactions(silver).groupBy("event_date", "risk_zone").agg(

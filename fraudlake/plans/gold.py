@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fraudlake import schemas
 from fraudlake.operators.summary import GOLD_COLUMNS, daily_summary, daily_summary_sql
 from fraudlake.plans.contracts import enforced
+from fraudlake.plans.ingest import IngestPaths, ingest_batch
 from fraudlake.session import prepare
 
 
@@ -58,17 +59,24 @@ def seed_gold(existing: DataFrame, path: str) -> None:
 def gold_rows(silver: DataFrame, first_day, last_day) -> DataFrame:
     """Daily summary rows of Silver event dates ``first_day``..``last_day``, typed as Gold."""
     days = silver.where(F.col("event_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
-    summary = daily_summary(days, money_scale=9, per_day=True)
+    return _as_gold(days)
+
+
+def _as_gold(silver: DataFrame) -> DataFrame:
+    summary = daily_summary(silver, money_scale=9, per_day=True)
     return summary.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.GOLD.fields])
 
 
 def refresh(spark: SparkSession, silver: DataFrame, gold_path: str, first_day, last_day) -> RefreshResult:
     """Recompute days ``first_day``..``last_day`` from ``silver`` and upsert them into Gold."""
     prepare(spark)
+    return _upsert(gold_rows(silver, first_day, last_day), gold_path, first_day, last_day)
+
+
+def _upsert(rows: DataFrame, gold_path: str, first_day=None, last_day=None) -> RefreshResult:
     obs = Observation("gold_refresh")
     try:
-        rows = gold_rows(silver, first_day, last_day).observe(obs, F.count(F.lit(1)).alias("rows"))
-        write_gold(rows, gold_path)
+        write_gold(rows.observe(obs, F.count(F.lit(1)).alias("rows")), gold_path)
         written = int(obs.get.get("rows", 0) or 0)
     except Exception as exc:
         return RefreshResult(first_day, last_day, 0, f"{type(exc).__name__}: {exc}")
@@ -93,6 +101,26 @@ def backfill(spark: SparkSession, silver_path: str, gold_path: str, first_day=No
     return refresh(spark, silver, gold_path, first_day, last_day)
 
 
+def catch_up(spark: SparkSession, silver: DataFrame, gold_path: str, since: dt.datetime) -> RefreshResult:
+    """Refresh every day whose Silver received rows at or after ``since``, from all its rows old and new."""
+    prepare(spark)
+    touched = silver.where(F.col("ingestion_timestamp") >= F.lit(since)).select("event_date").distinct()
+    return _upsert(_as_gold(silver.join(touched, "event_date", "left_semi")), gold_path)
+
+
+def ingest_to_gold(spark: SparkSession, messages: DataFrame, paths: IngestPaths, gold_path: str) -> RefreshResult:
+    """Ingest ``messages``, then refresh the Gold days that received Silver rows.
+
+    A transaction is one message here: redeliveries count once, a transaction
+    published under two message ids counts twice. Messages stored by an earlier
+    run are skipped, so a second run over the same messages changes nothing.
+    """
+    start = dt.datetime.now(dt.timezone.utc)
+    ingest_batch(spark, messages, paths, skip_stored=True)
+    silver = read_silver(spark, paths.silver).withColumn("tx_id", F.col("message_id"))
+    return catch_up(spark, silver, gold_path, start)
+
+
 # DuckDB statements of the refreshed Gold tables, over views named after the tables.
 
 
@@ -113,3 +141,7 @@ SELECT * FROM fraud_summary WHERE summary_date NOT IN (SELECT summary_date FROM
 GOLD_REFRESH_SQL = _upsert_sql("event_date IN (DATE '2025-11-07', DATE '2025-11-20')")
 
 GOLD_BACKFILL_SQL = _upsert_sql("true")
+
+GOLD_CATCH_UP_SQL = _upsert_sql(
+    "event_date IN (SELECT event_date FROM enriched_txns"
+    " WHERE ingestion_timestamp >= TIMESTAMPTZ '2025-11-14 00:00:00+00')")

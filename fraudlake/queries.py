@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fraudlake.functions.checks import validate
 from fraudlake.operators import dead_letters as D
+from fraudlake.operators import investigations as INV
 from fraudlake.operators import messages as M
 from fraudlake.operators import quality as Q
 from fraudlake.operators import risk as R
@@ -34,6 +35,7 @@ from fraudlake.streaming import views as SV
 
 # Sample parameters of the parameterized jobs.
 GOLD_REFRESH_DAYS = (dt.date(2025, 11, 7), dt.date(2025, 11, 20))
+CATCH_UP_SINCE = dt.datetime(2025, 11, 14, tzinfo=dt.timezone.utc)
 LOOKUP_CARD = "CARD-K9T4W2M8"
 LOOKUP_RANGE = (dt.date(2025, 11, 10), dt.date(2025, 11, 12))
 SCAN_DAY = dt.date(2025, 11, 15)
@@ -287,8 +289,45 @@ def gold_backfill(spark: SparkSession, base: str) -> DataFrame:
     return G.read_gold(spark, gold)
 
 
+def gold_catch_up(spark: SparkSession, base: str) -> DataFrame:
+    """Gold after refreshing the days that received late Silver rows."""
+    gold = _gold_table(spark, base)
+    result = G.catch_up(spark, _silver(spark, base), gold, CATCH_UP_SINCE)
+    if not result.ok:
+        raise RuntimeError(result.error)
+    return G.read_gold(spark, gold)
+
+
+def gold_refresh_by_publish_time(spark: SparkSession, base: str) -> DataFrame:
+    return S.summary_by_publish_time(_silver(spark, base))
+
+
+# Investigations
+
+def card_travel_speed(spark: SparkSession, base: str) -> DataFrame:
+    return INV.card_travel_speed(_txns(spark, base))
+
+
+def velocity_incidents(spark: SparkSession, base: str) -> DataFrame:
+    return INV.velocity_incidents(_txns(spark, base))
+
+
+def common_purchase_merchants(spark: SparkSession, base: str) -> DataFrame:
+    return INV.common_purchase_merchants(_silver(spark, base))
+
+
 # Jobs and upkeep
 
+def ingest_to_gold(spark: SparkSession, base: str) -> DataFrame:
+    """Gold after ingesting all messages into new Bronze, dead-letter and Silver tables."""
+    gold = _gold_table(spark, base)
+    paths = I.IngestPaths.under(new_work_dir(spark, "ingest"))
+    result = G.ingest_to_gold(spark, _messages(spark, base), paths, gold)
+    if not result.ok:
+        raise RuntimeError(result.error)
+    return G.read_gold(spark, gold)
+
+
 def ingest_batch(spark: SparkSession, base: str) -> DataFrame:
     paths = I.IngestPaths.under(new_work_dir(spark, "ingest"))
     return I.ingest_batch(spark, _messages(spark, base), paths)
