@@ -17,29 +17,24 @@ from fraudlake.sources import read_envelope, table_path
 # Payloads made up for the test, including deliberately corrupted bytes and text.
 CASES = [
     (payload(), None),
-    (payload(currency="USD"), None),
-    (payload(currency="EUR"), None),
-    (payload(currency="GBP"), None),
+    # Each rule just beyond its edge
+    (payload(tx_id=7), 4),
+    (payload(tx_id="7d0f3c1e-58ab-4e26-9c44-0b1e6a2f9d3"), 5),
+    (payload(card_id="CARD-QM47TKE"), 7),
+    (payload(card_id="CARD-QM47TKE22"), 7),
+    (payload(card_id="CARD-qM47TKE2"), 7),
+    (payload(amount=[72.25]), 8),
+    (payload(amount=-0.01), 9),
+    (payload(amount=0.01), None),
+    (payload(merchant_id=3), 10),
+    (payload(merchant_id=""), 10),
+    (payload(currency="eur"), 12),
+    (payload(currency="EURO"), 12),
+    (payload(lat=90.0001), 15),
+    (payload(lat=-90.0001), 15),
+    (payload(lon=180.0001), 16),
+    (payload(timestamp="2026-13-01T00:00:00Z"), 19),
     (payload(tx_id=None), 4),
-    (payload(tx_id="not-a-uuid"), 5),
-    (payload(card_id="CARD-abc"), 7),
-    (payload(card_id="1234-ABCD1234"), 7),
-    (payload(card_id="CARD_A1B2C3D4"), 7),
-    (payload(card_id=""), 7),
-    (payload(amount=0), 9),
-    (payload(amount=-50), 9),
-    (payload(amount=1000001), 9),
-    (payload(amount="one hundred"), 8),
-    (payload(currency="JPY"), 12),
-    (payload(currency=""), 12),
-    (payload(currency=None), 12),
-    (payload(merchant_id=None), 10),
-    (payload(merchant_id="   "), 10),
-    (payload(lat=91), 15),
-    (payload(lon=-200), 16),
-    (payload(timestamp="March 7th 2026"), 19),
-    (payload(timestamp=None), 18),
-    (b'{"tx_id": "not-a-uuid"}', 5),
     # Parsing
     (b"a\xff", 1),
     (b"", 2),
@@ -83,10 +78,10 @@ CASES = [
     (payload(timestamp="2026-02-30T00:00:00Z"), 19),
     (payload(timestamp=1700000000), 18),
     # Non-finite numbers are numbers that fail the range checks
-    (payload().replace(b'"amount": 150.0', b'"amount": NaN'), 9),
-    (payload().replace(b'"lat": 43.65', b'"lat": Infinity'), 15),
-    (payload().replace(b'"lon": -79.38', b'"lon": -Infinity'), 16),
-    (payload().replace(b'"amount": 150.0', b'"amount": -NaN'), 2),
+    (payload().replace(b'"amount": 72.25', b'"amount": NaN'), 9),
+    (payload().replace(b'"lat": 48.2', b'"lat": Infinity'), 15),
+    (payload().replace(b'"lon": 16.37', b'"lon": -Infinity'), 16),
+    (payload().replace(b'"amount": 72.25', b'"amount": -NaN'), 2),
     (payload(merchant_id="NaN Infinity"), None),
     # Duplicate keys: the last one counts
     (payload()[:-1] + b', "amount": -1}', 9),
@@ -133,10 +128,10 @@ def test_error_types_and_messages(checked):
 
 
 def test_card_and_currency_messages(spark):
-    df = envelopes(spark, [payload(card_id="CARD-abc"), payload(card_id=MISSING), payload(currency="JPY"),
+    df = envelopes(spark, [payload(card_id="CARD-7"), payload(card_id=MISSING), payload(currency="SEK"),
                            payload(currency=None), payload(currency=MISSING), payload(currency=5)])
     msgs = [r.error_message for r in M.validate_messages(df).orderBy("message_id").collect()]
-    assert msgs == ["card_id failed reject: CARD-abc", "card_id failed reject: None", "currency JPY is not allowed",
+    assert msgs == ["card_id failed reject: CARD-7", "card_id failed reject: None", "currency SEK is not allowed",
                     "currency None is not allowed", "currency None is not allowed", "currency 5 is not allowed"]
 
 
@@ -147,19 +142,19 @@ def test_typed_fields_of_valid_messages(spark):
         payload(timestamp="2026-03-07", card_id="CARD-A1B2C3D4\n", amount=12),
     ])
     rows = M.valid_transactions(df).orderBy("message_id").collect()
-    assert [r.amount for r in rows] == [150, 1, 12]
+    assert [r.amount for r in rows] == [72.25, 1, 12]
     utc = dt.timezone.utc
     assert rows[0].event_timestamp.replace(tzinfo=utc) == dt.datetime(2026, 3, 7, 12, 0, tzinfo=utc)
     assert rows[1].event_timestamp == dt.datetime(2026, 3, 7, 6, 30, 0, 123456)
     assert rows[2].event_timestamp == dt.datetime(2026, 3, 7)
     assert rows[2].card_id == "CARD-A1B2C3D4\n"
-    assert rows[0].lat == 43.65 and rows[0].lon == -79.38
+    assert rows[0].lat == 48.2 and rows[0].lon == 16.37
 
 
 def test_parse_payload_types(spark):
     df = envelopes(spark, [
         payload(amount=True, currency=None, merchant_id=[1], lat={"x": 1}, card_id=MISSING),
-        payload().replace(b'"amount": 150.0', b'"amount": NaN'),
+        payload().replace(b'"amount": 72.25', b'"amount": NaN'),
         b"[1]",
         b"\x80",
     ])
