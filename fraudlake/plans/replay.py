@@ -5,7 +5,8 @@ check cannot fail). Messages published in the 300 seconds before the range
 are read too, so windows at the start of the range count them; they add to
 counts but produce no rows. The rebuilt Silver goes to a new location and is
 never written over live Silver, whose partitions hold rows published on other
-days as well.
+days as well. Validated rows are stored once, as both the window counts and the
+rows themselves read them.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from fraudlake.functions.checks import validate
 from fraudlake.operators.messages import TRANSACTION_COLUMNS
 from fraudlake.operators.velocity import SLIDE_SECONDS, WINDOW_SECONDS
 from fraudlake.plans.ingest import SILVER_COLUMNS, silver_frame
+from fraudlake.session import staged
 
 
 def archived_messages(bronze: DataFrame) -> DataFrame:
@@ -60,7 +62,7 @@ def replay(bronze: DataFrame, first_day: dt.date | None = None, last_day: dt.dat
     checked = validate(messages, data_col="raw_payload", text_col="raw_payload")
     valid = checked.where(F.col("rule").isNull()).select(
         F.col("message_key").alias("message_id"), "publish_time", *TRANSACTION_COLUMNS)
-    silver = silver_frame(valid, "publish_time", length_s, slide_s)
+    silver = silver_frame(staged(valid, "replay-validated"), "publish_time", length_s, slide_s)
     if lo is not None:
         silver = silver.where(F.col("publish_time") >= lo)
     return silver.select(*SILVER_COLUMNS)

@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Folder value of rows whose partition date is null.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table is partitioned (a date column and the SQL expression deriving it) and clustered."""
@@ -67,24 +71,30 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _expire_partitions(spark: SparkSession, path: str, layout: Layout, as_of: dt.date) -> list[dt.date]:
-    """Delete the partitions of the table at ``path`` dated before ``as_of`` minus the retention.
+def expired_partitions(spark: SparkSession, path: str, layout: Layout,
+                       as_of: dt.date | None = None) -> dict[dt.date, str]:
+    """Partition folders of the table at ``path`` past their retention on ``as_of`` (default: today, UTC), by date.
 
-    Only partition folders are listed (metadata, not rows); kept partitions
-    are not read or rewritten. Used only on a table written by the same call.
+    Only folder names are read. Nothing is deleted: the owner of a live table
+    removes the folders listed here. Rows without a date never expire.
     """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
     cutoff = as_of - dt.timedelta(days=layout.retention_days)
     root, fs = _fs(spark, path)
-    dropped = []
     prefix = f"{layout.partition_column}="
+    folders = {}
     for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            day = dt.date.fromisoformat(name[len(prefix):])
-            if day < cutoff:
-                fs.delete(status.getPath(), True)
-                dropped.append(day)
-    return sorted(dropped)
+        value = status.getPath().getName().removeprefix(prefix)
+        if status.isDirectory() and status.getPath().getName() == prefix + value and value != NO_DATE:
+            folders[dt.date.fromisoformat(value)] = status.getPath().toString()
+    return {day: folders[day] for day in sorted(folders) if day < cutoff}
+
+
+def _expire_partitions(spark: SparkSession, path: str, layout: Layout, as_of: dt.date) -> None:
+    """Delete the expired partitions of a table that the same call wrote; kept ones are not touched."""
+    _, fs = _fs(spark, path)
+    for folder in expired_partitions(spark, path, layout, as_of).values():
+        fs.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder), True)
 
 
 def retention_sweep(spark: SparkSession, tables: dict[str, DataFrame], root: str,

@@ -3,7 +3,8 @@
 ``base`` is the folder holding the tables (``bus_messages.parquet``,
 ``enriched_txns.parquet`` and so on). Jobs that write tables write them under
 a fresh folder inside the session's shared checkpoint folder and return what
-they wrote; the others return a lazy DataFrame.
+they wrote; the others return a lazy DataFrame. Some jobs take a day, a range
+of days or a card besides; the defaults are sample values.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from fraudlake.plans import replay as RP
 from fraudlake.plans import upkeep as U
 from fraudlake.plans.contracts import violations
 from fraudlake.schemas import JSON_TIMESTAMP_FORMAT
-from fraudlake.session import new_work_dir, prepare
+from fraudlake.session import new_work_dir, prepare, staged
 from fraudlake.sources import read_envelope, read_envelope_stream, read_table, table_glob, table_path, with_publish_date
 from fraudlake.streaming import ingest as SI
 from fraudlake.streaming import views as SV
@@ -107,7 +108,8 @@ def publish_lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    checked = validate(M.dedup_messages(_messages(spark, base)))
+    checked = staged(validate(M.dedup_messages(_messages(spark, base))).select(
+        "message_id", "publish_time", "rule", *M.TRANSACTION_COLUMNS), "reconciliation-validated")
     valid = M.valid_rows(checked)
     return Q.ingest_reconciliation(checked, I.silver_frame(valid))
 
@@ -231,31 +233,30 @@ def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return S.approx_amount_quantiles(_silver(spark, base))
 
 
-def card_lookup(spark: SparkSession, base: str) -> DataFrame:
-    return S.card_lookup(_silver(spark, base), LOOKUP_CARD, *LOOKUP_RANGE)
+def card_lookup(spark: SparkSession, base: str, card: str = LOOKUP_CARD, first_day: dt.date = LOOKUP_RANGE[0],
+                last_day: dt.date = LOOKUP_RANGE[1]) -> DataFrame:
+    return S.card_lookup(_silver(spark, base), card, first_day, last_day)
 
 
-def silver_day_scan(spark: SparkSession, base: str) -> DataFrame:
-    return S.silver_day_scan(_silver(spark, base), SCAN_DAY)
+def silver_day_scan(spark: SparkSession, base: str, day: dt.date = SCAN_DAY) -> DataFrame:
+    return S.silver_day_scan(_silver(spark, base), day)
 
 
 def silver_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Deduplicate Silver in a day-partitioned table of its own, rewriting only the days that had repeats.
 
-    One aggregation over all columns yields each distinct row with its number
-    of copies; it is staged as a Parquet table so the Silver copy can then be
-    overwritten, day by day, from it.
+    Days with repeats are found from row hashes. Their distinct rows alone are
+    stored, so that the Silver copy can be overwritten from them day by day.
     """
     silver = _silver(spark, base)
     path = new_work_dir(spark, "silver-dedup")
     silver.write.partitionBy("event_date").parquet(path)
     table = spark.read.schema(silver.schema).parquet(path)
-    staging = new_work_dir(spark, "silver-dedup-counted")
-    table.groupBy(*table.columns).agg(F.count("*").alias("_copies")).write.parquet(staging)
-    counted = spark.read.parquet(staging)
-    repeated = counted.where(F.col("_copies") > 1).select("event_date").distinct()
-    fixed = counted.join(repeated, "event_date", "left_semi").select(*table.columns)
-    (fixed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    hashes = table.groupBy("event_date", F.xxhash64(*table.columns).alias("row_hash")).agg(F.count("*").alias("copies"))
+    repeated = hashes.where(F.col("copies") > 1).select(F.col("event_date").alias("day")).distinct()
+    affected = table.join(repeated, F.col("event_date").eqNullSafe(F.col("day")), "left_semi")
+    fixed = staged(affected.distinct(), "silver-dedup-days")
+    (I.by_day(fixed, "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date").parquet(path))
     return spark.read.schema(silver.schema).parquet(path).select(*silver.columns)
 
@@ -272,18 +273,20 @@ def _gold_table(spark: SparkSession, base: str) -> str:
     return path
 
 
-def gold_refresh(spark: SparkSession, base: str) -> DataFrame:
+def gold_refresh(spark: SparkSession, base: str, day: dt.date | None = None) -> DataFrame:
+    """Gold after refreshing ``day``, or the two sample days one after the other."""
     gold = _gold_table(spark, base)
-    for day in GOLD_REFRESH_DAYS:
-        result = G.refresh_day(spark, table_path(base, "enriched_txns"), gold, day)
+    for refreshed in GOLD_REFRESH_DAYS if day is None else (day,):
+        result = G.refresh_day(spark, table_path(base, "enriched_txns"), gold, refreshed)
         if not result.ok:
             raise RuntimeError(result.error)
     return G.read_gold(spark, gold)
 
 
-def gold_backfill(spark: SparkSession, base: str) -> DataFrame:
+def gold_backfill(spark: SparkSession, base: str, first_day: dt.date | None = None,
+                  last_day: dt.date | None = None) -> DataFrame:
     gold = _gold_table(spark, base)
-    result = G.backfill(spark, table_path(base, "enriched_txns"), gold)
+    result = G.backfill(spark, table_path(base, "enriched_txns"), gold, first_day, last_day)
     if not result.ok:
         raise RuntimeError(result.error)
     return G.read_gold(spark, gold)
@@ -337,9 +340,10 @@ def bronze_dedup(spark: SparkSession, base: str) -> DataFrame:
     return RP.bronze_dedup(read_table(spark, base, "raw_archive"))
 
 
-def bronze_replay(spark: SparkSession, base: str) -> DataFrame:
+def bronze_replay(spark: SparkSession, base: str, first_day: dt.date | None = None,
+                  last_day: dt.date | None = None) -> DataFrame:
     out = new_work_dir(spark, "silver-replay")
-    rows = RP.replay(read_table(spark, base, "raw_archive"))
+    rows = RP.replay(read_table(spark, base, "raw_archive"), first_day, last_day)
     rows.write.mode("errorifexists").partitionBy("event_date").parquet(out)
     return spark.read.schema(I.SILVER_ROWS_SCHEMA).parquet(out).select(*I.SILVER_COLUMNS)
 
@@ -350,9 +354,9 @@ def publish_transactions(spark: SparkSession, base: str) -> DataFrame:
     return read_envelope(spark, out)
 
 
-def retention_sweep(spark: SparkSession, base: str) -> DataFrame:
+def retention_sweep(spark: SparkSession, base: str, as_of: dt.date = RETENTION_AS_OF) -> DataFrame:
     tables = {name: read_table(spark, base, name) for name in U.LAYOUTS}
-    return U.retention_sweep(spark, tables, new_work_dir(spark, "retention"), RETENTION_AS_OF)
+    return U.retention_sweep(spark, tables, new_work_dir(spark, "retention"), as_of)
 
 
 def table_compaction(spark: SparkSession, base: str) -> DataFrame:

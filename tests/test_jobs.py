@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import T0, envelopes, payload
+from fraudlake import __main__ as command
+from fraudlake import queries as Q
 from fraudlake import schemas
 from fraudlake.plans import ingest as I
 from fraudlake.plans import replay as RP
@@ -61,3 +64,67 @@ def test_replay_counts_lead_in_messages_but_emits_only_the_range(spark):
     assert got[("c", start - dt.timedelta(minutes=2))] == 3
     assert got[("c", start - dt.timedelta(minutes=1))] == 2
     assert got[("c", start)] == 2
+
+
+def test_replay_and_reconciliation_parse_each_payload_once(spark, tables):
+    replayed = RP.replay(Q.read_table(spark, tables("sf0.001"), "raw_archive"))
+    reconciled = Q.ingest_reconciliation(spark, tables("sf0.001"))
+    for job in (replayed, reconciled):
+        assert job.inputFiles() and all("-validated-" in file for file in job.inputFiles())
+
+
+def test_ingest_writes_few_files_a_day(spark, tmp_path):
+    days = [dt.datetime(2026, 3, 1 + i % 5, 12, tzinfo=UTC) for i in range(400)]
+    rows = spark.createDataFrame([(f"i{i}", "{}", f"m{i}", t, t) for i, t in enumerate(days)], schemas.BRONZE)
+    I.write_bronze(rows.repartition(8), str(tmp_path / "bronze"))
+    files = list((tmp_path / "bronze").glob("publish_date=*/*.parquet"))
+    assert len(files) == 5 and spark.read.parquet(str(tmp_path / "bronze")).count() == 400
+
+
+def test_silver_dedup_collapses_repeats_on_days_with_and_without_a_date(spark, tmp_path):
+    silver = spark.createDataFrame([
+        (f"t{i}", "C", None, None, None, 1.0, 2.0, None, None, 1, 1, None, None, None, day)
+        for i, day in enumerate([dt.date(2026, 3, 1), dt.date(2026, 3, 2), None])
+    ], "tx_id string, card_id string, amount decimal(38,9), currency string, merchant_id string, lat double, lon double, "
+       "event_timestamp timestamp, risk_zone string, risk_score bigint, window_tx_count bigint, "
+       "ingestion_timestamp timestamp, message_id string, window_start timestamp, event_date date")
+    repeated = silver.unionByName(silver.where("tx_id <> 't1'"))
+    repeated.write.parquet(str(tmp_path / "enriched_txns.parquet"))
+    assert sorted(r.tx_id for r in Q.silver_dedup(spark, str(tmp_path)).collect()) == ["t0", "t1", "t2"]
+
+
+def test_command_line_parameters(monkeypatch):
+    calls = []
+
+    def run(*argv):
+        monkeypatch.setattr(command, "SparkSession", FakeSession)
+        command.main([*argv])
+        return calls[-1]
+
+    class FakeSession:
+        class builder:
+            appName = staticmethod(lambda name: FakeSession.builder)
+            getOrCreate = staticmethod(lambda: "session")
+
+    class Shown:
+        def show(self, *args, **kwargs):
+            pass
+
+    def job(name):
+        real = getattr(Q, name)
+
+        def fake(spark, base, **given):
+            calls.append(given)
+            return Shown()
+
+        fake.__name__, fake.__signature__ = name, command.inspect.signature(real)
+        return fake
+
+    monkeypatch.setattr(command, "jobs", lambda: {n: job(n) for n in ("gold_refresh", "card_lookup", "daily_summary")})
+    assert run("gold_refresh", "t") == {"day": dt.datetime.now(UTC).date()}
+    assert run("gold_refresh", "t", "--day", "2026-03-07") == {"day": dt.date(2026, 3, 7)}
+    assert run("card_lookup", "t", "--card", "C", "--first-day", "2026-03-01", "--last-day", "2026-03-02") == {
+        "card": "C", "first_day": dt.date(2026, 3, 1), "last_day": dt.date(2026, 3, 2)}
+    for wrong in (["card_lookup", "t", "--card", "C"], ["daily_summary", "t", "--day", "2026-03-07"]):
+        with pytest.raises(SystemExit):
+            command.main(wrong)

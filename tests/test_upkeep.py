@@ -7,6 +7,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from fraudlake import schemas
 from fraudlake.plans import upkeep as U
@@ -33,6 +34,19 @@ def test_retention_drops_only_old_partitions(spark, tmp_path):
         f"publish_date={as_of}"]
 
 
+def test_expired_partitions_are_listed_and_left_alone(spark, tmp_path):
+    today = dt.datetime.now(UTC).date()
+    layout, path = U.LAYOUTS["raw_archive"], str(tmp_path / "live")
+    rows = _bronze(spark, [today - dt.timedelta(days=n) for n in (0, 89, 92, 400)])
+    U.write_partitioned(rows.unionByName(rows.limit(1).withColumn("publish_time", F.lit(None).cast("timestamp"))), layout, path)
+    before = sorted(os.listdir(path))
+    old = [today - dt.timedelta(days=n) for n in (400, 92)]
+    found = U.expired_partitions(spark, path, layout)
+    assert list(found) == old and all(f.endswith(f"publish_date={day}") for day, f in found.items())
+    assert U.expired_partitions(spark, path, layout, today - dt.timedelta(days=320)) == {}
+    assert sorted(os.listdir(path)) == before
+
+
 def test_compaction_keeps_every_row(spark, tmp_path):
     days = [dt.date(2026, 1, 1 + (i % 3)) for i in range(30)]
     df = _bronze(spark, days).repartition(6)
