@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KNOWN_AT_ONCE = 1_000_000
@@ -17,6 +18,11 @@ WORD_END, STOPS = "</w>", b".,;:!?*$%&#|"
 POOL_BYTES = 4_000_000
 
 
+def normalized(word: bytes) -> str:
+    """A word as the tokenizer splits it: some letters become a letter and a mark."""
+    return normalize("NFC", word.decode()).lower()
+
+
 class WordEncoder:
     """Token ids of whole texts, each different word tokenized once.
 
@@ -44,11 +50,11 @@ class WordEncoder:
             self.known.clear()
             fresh = words
         # Stops behind a word are tokens of their own, so words that differ in them share a stem.
-        stems = {word: word.rstrip(STOPS) for word in fresh}
-        stems = {w: s if s[-1:].isalnum() or s.decode()[-1:].isalnum() else w for w, s in stems.items()}
-        parts = {*stems.values(), *(word[len(stem) :] for word, stem in stems.items())}
+        stopped = {word: stem for word in fresh if len(stem := word.rstrip(STOPS)) < len(word)}
+        stopped = {w: s for w, s in stopped.items() if s[-1:].isalnum() or normalized(s)[-1:].isalnum()}
+        parts = fresh.difference(stopped).union(stopped.values(), (w[len(s) :] for w, s in stopped.items()))
         self._learn(list(parts.difference(self.known)))
-        for word, stem in stems.items():
+        for word, stem in stopped.items():
             self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
         # The words of these texts alone stay in the core's cache while the texts are put together.
         here = {word: self.known[word] for word in words}
@@ -57,7 +63,7 @@ class WordEncoder:
     def _learn(self, words: list[bytes]) -> None:
         """Tokenize words side by side; a word of letters ends at the first id that ends a word."""
         texts = {word: word.decode() for word in words}
-        plain = [word for word, text in texts.items() if text.lower().isalpha()]
+        plain = [word for word in words if word.isalpha() or normalized(word).isalpha()]
         for at in range(0, len(plain), WORDS_TOGETHER):
             some = plain[at : at + WORDS_TOGETHER]
             joined = " ".join(map(texts.__getitem__, some))
@@ -70,22 +76,18 @@ class WordEncoder:
         self.known.update((word, np.array(e.ids, dtype="<u4").tobytes()) for word, e in zip(others, found))
 
 
-def token_ids(text: Column, tokenizer_json: str, end_id: int) -> Column:
-    """Token ids of a text column with ``end_id`` behind them, as binary of four bytes an id.
-
-    Null texts count as empty and have the end id alone.
-    """
-    end = np.array([end_id], dtype="<u4").tobytes()
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python process, which keeps the words it knows from one task to the next."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(tokenizer_json)
 
-    @F.pandas_udf("binary")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(tokenizer_json)
-        for texts in batches:
-            blocks = (texts.iloc[at : at + TEXTS_TOGETHER] for at in range(0, len(texts), TEXTS_TOGETHER))
-            yield pd.Series([ids + end for block in blocks for ids in encoder([t or "" for t in block])], dtype=object)
 
-    return ids(text)
+def token_ids(texts: pd.Series, tokenizer_json: str) -> list[bytes]:
+    """Token ids of texts, four bytes an id; null texts count as empty."""
+    encoder = word_encoder(tokenizer_json)
+    blocks = (texts.iloc[at : at + TEXTS_TOGETHER] for at in range(0, len(texts), TEXTS_TOGETHER))
+    return [ids for block in blocks for ids in encoder([t or "" for t in block])]
 
 
 def pack(
@@ -101,36 +103,41 @@ def pack(
     example fills the sequence up. Without it, examples stay whole, and one
     that exceeds a limit gets a sequence of its own.
     """
-    limits = np.array([max_tokens, max_segments, max_loss], dtype=np.int64)
-    need = np.column_stack([tokens, np.ones_like(tokens), loss]).astype(np.int64)
+    example, size, borne = np.arange(len(tokens)), np.array(tokens, dtype=np.int64), np.array(loss, dtype=np.int64)
     placed: list[tuple[int, int, int, int]] = []
-    open_ = np.arange(len(tokens))
-    left, sequence = limits.copy(), 0
-    while len(open_):
-        own = need[open_]
-        score = (own / limits) @ (left / limits)
-        fits = (own <= left).all(axis=1)
-        empty = (left == limits).all()
-        if fits.any():
-            place = int(np.argmax(np.where(fits, score, -1.0)))
-            take = own[place, 0]
-        else:
-            place = int(np.argmax(score))
+    full = (max_tokens, max_segments, max_loss)
+    left, sequence, count = full, 0, len(tokens)
+    while count:
+        own, own_loss = size[:count], borne[:count]
+        # Each example is one segment, so the segment limit adds the same to every product.
+        score = own * (left[0] / max_tokens**2) + own_loss * (left[2] / max_loss**2)
+        fits = (own <= left[0]) & (own_loss <= left[2])
+        place = int(np.where(fits, score, -1.0).argmax())
+        whole = bool(fits[place])
+        if not whole:
+            place = int(score.argmax())
+        need, need_loss = int(own[place]), int(own_loss[place])
+        if whole:
+            take = need
+        elif cut:
             # Loss-bearing tokens come last, so the tokens ahead of them don't count.
-            room = min(left[0], own[place, 0] - own[place, 2] + left[2]) if left[1] else 0
-            take = room if cut else own[place, 0] if empty else 0
+            take = min(left[0], need - need_loss + left[2])
+        else:
+            take = need if left == full else 0
         if take == 0:
-            left, sequence = limits.copy(), sequence + 1
+            left, sequence = full, sequence + 1
             continue
-        example = open_[place]
-        placed.append((int(example), int(tokens[example] - own[place, 0]), int(take), sequence))
-        rest = own[place, 0] - take
-        left = left - (take, 1, own[place, 2] - min(own[place, 2], rest))
-        need[example] = (rest, 1, min(own[place, 2], rest))
-        if rest == 0:
-            open_ = np.delete(open_, place)
+        placed.append((int(example[place]), int(tokens[example[place]]) - need, take, sequence))
+        rest = need - take
+        left = (left[0] - take, left[1] - 1, left[2] - need_loss + min(need_loss, rest))
+        if rest:
+            size[place], borne[place] = rest, min(need_loss, rest)
+        else:
+            count -= 1
+            for column in (example, size, borne):
+                column[place] = column[count]
         if left[0] <= 0 or left[1] <= 0:
-            left, sequence = limits.copy(), sequence + 1
+            left, sequence = full, sequence + 1
     return placed
 
 
@@ -153,8 +160,8 @@ def pack_sequences(
     ``id_col, start, length, ids`` (binary, four bytes an id), ``doc_tokens``
     (of the whole example), ``sequence_id`` and ``offset`` in the sequence.
 
-    Examples are dealt by hash into pools of bounded size, each packed alone by
-    :func:`pack`, so a hot source spreads over all pools. Null texts count as
+    Examples are dealt by hash into pools of bounded size, each tokenized and
+    packed alone by :func:`pack`, so a hot source spreads over all pools. Null texts count as
     empty; repeated rows are packed as often as they come; no rows give none.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -163,17 +170,19 @@ def pack_sequences(
     pools = 1 + size // POOL_BYTES
     limits = (max_tokens, max_segments, max_tokens if max_loss is None else max_loss, cut)
 
-    prompt = F.lit(b"") if prompt_col is None else token_ids(F.col(prompt_col), tokenizer, end_id)
-    rows = examples.select(
-        F.col(id_col).alias("id"), prompt.alias("prompt"), token_ids(F.col(text_col), tokenizer, end_id).alias("ids")
-    ).withColumn("pool", F.pmod(F.xxhash64("id", F.crc32("ids")), F.lit(pools)))
+    end = np.array([end_id], dtype="<u4").tobytes()
+    prompt = F.lit(None).cast("string") if prompt_col is None else F.col(prompt_col)
+    rows = examples.select(F.col(id_col).alias("id"), prompt.alias("prompt"), F.col(text_col).alias("text")).withColumn(
+        "pool", F.pmod(F.xxhash64("id", "text"), F.lit(pools))
+    )
 
     def packed(pool: pd.DataFrame) -> pd.DataFrame:
-        pool = pool.sort_values(["id", "ids"])  # a task that runs again makes the same sequences
-        # The end mark of a prompt is left out: the text follows it directly.
-        ids = [np.frombuffer(p[:-4] + t, dtype="<u4") for p, t in zip(pool["prompt"], pool["ids"])]
+        pool = pool.sort_values(["id", "text", "prompt"])  # a task that runs again makes the same sequences
+        texts = [ids + end for ids in token_ids(pool["text"], tokenizer)]
+        prompts = [b""] * len(texts) if prompt_col is None else token_ids(pool["prompt"], tokenizer)
+        ids = [np.frombuffer(p + t, dtype="<u4") for p, t in zip(prompts, texts)]
         tokens = np.array([len(x) for x in ids])
-        loss = np.array([len(t) // 4 for t in pool["ids"]])
+        loss = np.array([len(t) // 4 for t in texts])
         pieces = pd.DataFrame(pack(tokens, loss, *limits), columns=["example", "start", "length", "sequence_id"])
         names = pool["id"].to_numpy()
         return pd.DataFrame(

@@ -124,6 +124,16 @@ def test_packing_places_every_token_once(spark, docs):
     assert packing.pack_sequences(long.limit(0), path).count() == 0
 
 
+def test_words_whose_letters_decompose_are_tokenized_like_whole_texts():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        source = file.read()
+    texts = ["B\u0130LG\u0130. next, words", "\u0958 \u0958\u0958! after it", "caf\u00e9... 12.5% \u00bd;", ""]
+    expected = [e.ids for e in Tokenizer.from_str(source).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in packing.WordEncoder(source)(texts)] == expected
+
+
 def test_pack_keeps_all_limits():
     rng = np.random.default_rng(2)
     tokens = rng.integers(1, 900, 300)
