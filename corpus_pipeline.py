@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlake.llm import divergence, jobs, language, secrets, simhash
+from fraudlake.llm import divergence, jobs, language, packing, secrets, simhash
 from fraudlake.session import staged
 
 
@@ -34,8 +34,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the remaining documents into training sequences."""
-    return jobs.packed(docs)
+    """Pack the remaining documents into training sequences, with the token ids of every piece."""
+    # Whole-number ids beside null ones would pass through floats, so they travel as text.
+    texts = docs.select(F.col("doc_id").cast("string"), "text")
+    pieces = packing.pack_sequences(texts, jobs.tokenizer_path("word_bpe_49k.json"))
+    return pieces.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 STAGES = [

@@ -50,19 +50,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.predict_language(held_out, model).drop("text")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_path(name: str) -> str:
     """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents as pieces of training sequences of 2048 tokens, with a CRC-32 of each piece's ids."""
-    return packed(_table(spark, folder, "documents"))
-
-
-def packed(docs: DataFrame) -> DataFrame:
-    """Pack the texts of ``docs``; the ids of a piece are reduced to their CRC-32."""
-    pieces = packing.pack_sequences(docs.select("doc_id", "text"), _tokenizer("word_bpe_49k.json"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    pieces = packing.pack_sequences(docs, tokenizer_path("word_bpe_49k.json"))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
@@ -70,7 +66,7 @@ def packed(docs: DataFrame) -> DataFrame:
 
 def byte_bpe_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to byte-level BPE ids and decoded again, as digests of both."""
-    tokens = byte_bpe.read_ranks(_tokenizer("byte_bpe_50k.tiktoken"))
+    tokens = byte_bpe.read_ranks(tokenizer_path("byte_bpe_50k.tiktoken"))
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     coded = docs.select("doc_id", byte_bpe.encode(F.col("text"), tokens, SPLIT_PATTERN).alias("ids"))
     return coded.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), tokens).alias("decoded")).select(
