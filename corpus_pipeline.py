@@ -22,10 +22,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one document of every near-duplicate group: that with the smallest id, null ids last."""
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    keyed = staged(docs.withColumn("row_key", order), "keyed-documents")
+    groups = simhash.near_duplicates(keyed, id_col="row_key", shingle_words=4, max_bits=4)
+    first = groups.filter(F.col("row_key") == F.col("component_id")).select("row_key.row")
+    return keyed.join(first, F.col("row_key.row") == F.col("row"), "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

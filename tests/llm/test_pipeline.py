@@ -23,3 +23,12 @@ def test_packing_stage_keeps_the_token_ids(spark):
     found = corpus_pipeline.pack_documents(spark, documents(spark, rows.items()), "").collect()
     ids = {r.doc_id: np.frombuffer(r.ids, dtype="<u4").tolist() for r in found}
     assert ids == {i: tokenizer.encode(t, add_special_tokens=False).ids + [1] for i, t in rows.items()}
+
+
+def test_one_document_of_every_group_stays_whatever_its_id(spark):
+    rows = [(None, "only here a b c"), (None, "twice without an id"), (None, "twice without an id"), (3, "same row"),
+            (3, "same row"), (3, "other text of that id"), (None, "named once"), (9, "named once"), (8, "named once")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "")
+    assert kept.columns == [c.split()[0] for c in SCHEMA.split(", ")]
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [
+        ("named once", 8), ("only here a b c", None), ("other text of that id", 3), ("same row", 3), ("twice without an id", None)]
