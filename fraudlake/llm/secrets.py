@@ -34,6 +34,18 @@ class Rule:
         return f"{self.kind}/{self.version}"
 
 
+#: What may part the lines of a key: white space, also escaped, and the marks of quotes, comments and diffs.
+_BREAK = r"""(?:\\[rnt]|[\s"'>#*,-])"""
+#: A private key from its BEGIN line to its END line. Without one it ends with its base64 lines, the last
+#: of which may be short if it stands alone; header lines may come before them.
+PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}END (?:[A-Z]+ )*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}++[A-Za-z-]+:(?:(?!\\[rn])[^\r\n])*+)*+"
+    rf"(?:{_BREAK}++(?:[A-Za-z0-9+/]|\\/){{16,}}+={{0,2}})++"
+    rf"(?:(?:\r?\n|\\n)[A-Za-z0-9+/]+={{0,2}}(?=[\r\n\\\"']|\Z))?)?"
+)
+
 BASE_RULES = (
     Rule(
         "assign",
@@ -49,7 +61,7 @@ BASE_RULES = (
 )
 
 MORE_RULES = (
-    Rule("private_key", 1, r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", hints=("private key-----",)),
+    Rule("private_key", 2, PRIVATE_KEY, hints=("private key-----",)),
     Rule("web_token", 1, r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}", hints=("eyj",)),
     Rule("repo_token", 1, r"\bgh[opsur]_[A-Za-z0-9]{36,}", hints=("gho_", "ghp_", "ghs_", "ghu_", "ghr_")),
     Rule("url_login", 1, r"\b[a-z][a-z0-9+.-]{1,20}://[^\s/:@]+:[^\s/@]{4,}@[\w.-]+", hints=("://",)),

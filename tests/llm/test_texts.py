@@ -162,6 +162,27 @@ def test_secrets_and_ledger(spark):
         1: 'é [secret]" [secret]', 2: rows[1][1], 3: None, 4: "[secret]", 5: "[secret]"}
 
 
+def test_private_keys_are_found_whole(spark):
+    # Keys made up for the test.
+    line, begin, end = "MIIEabcd0123+/xy" * 4, "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+    keys = [
+        f"{begin}\n{line}\n{line}\nab12=\n{end}",
+        f"{begin}\n{headers}{line}\nab12=\n{end}",
+        f"{begin}\\n{line}\\nab12=\\n{end}",
+        f"{begin}\n-{line}\n-ab12=\n-{end}",
+        f"{begin}\n{line}\n{line}\nab12=",
+        f"{begin}\n{headers}{line}\n{line}",
+        f"{begin}\\n{line}\\nab12",
+        begin,
+    ]
+    docs = spark.createDataFrame([(i, f"key: {k}\nand then more text") for i, k in enumerate(keys)], "path long, text string")
+    assert [r.text for r in secrets.redact(docs).orderBy("path").collect()] == ["key: [secret]\nand then more text"] * len(keys)
+    two = f"{keys[4]}\n{keys[0]}"
+    rule = next(r for r in secrets.RULES if r.kind == "private_key")
+    assert secrets.spans(two, rule) == [(0, len(keys[4])), (len(keys[4]) + 1, len(two))]
+
+
 def test_preference_pairs_part_after_the_shared_turns(spark):
     # Chat turns made up for the test.
     shared = [(1, side, 0, "user", "Hi") for side in ("chosen", "rejected")]
