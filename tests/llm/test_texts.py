@@ -94,6 +94,19 @@ def test_context_tree_chances_sum_to_one_and_base_score(spark, docs):
             assert found[i].score < 0
 
 
+def test_context_tree_keeps_rare_contexts(spark):
+    texts = [prose(ENGLISH, 10_000, i) for i in range(12)] + ["qzxvkj"] * 3
+    model = context_tree.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    chance = 2 ** model.tree.log2(np.array([int.from_bytes(b"qzxvkj", "big")]))[0]
+    assert chance > 0.3
+    new = spark.createDataFrame([(1, "qzxvkj"), (2, "the cat qzx unseen \u00e9"), (3, None)], "doc_id long, text string")
+    runs, starts = context_tree.byte_runs([(r.text or "").encode() for r in new.collect()], 5)
+    expected = np.add.reduceat(model.tree.log2(runs), starts) * math.log10(2)
+    for frequent in (1, 100, 2_000_000):
+        found = {r.doc_id: r.score for r in context_tree.score(new, model, frequent_runs=frequent).collect()}
+        assert [found[i] for i in (1, 2, 3)] == pytest.approx(expected, rel=1e-5)
+
+
 def test_byte_bpe_round_trip(spark):
     import tiktoken
 
