@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlake.llm import attention_quality, byte_bpe, context_tree, divergence, language, packing, product_quantization, secrets, simhash
+from fraudlake.llm import (
+    attention_quality,
+    byte_bpe,
+    contamination,
+    context_tree,
+    divergence,
+    language,
+    packing,
+    product_quantization,
+    secrets,
+    simhash,
+    source_divergence,
+)
 
 #: Pre-tokens of the byte-level vocabularies: contractions, words, numbers, other runs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -109,3 +121,22 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(joined(base), 256).alias("base_sha256"),
         joined(F.col("findings")).alias("spans"),
     )
+
+
+def source_word_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Divergence of every source's word use from the other sources of its language, and its 50 foremost terms."""
+    return source_divergence.audit_sources(_table(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the words they share with benchmark items in windows of ten, and a digest of the items' ids."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = contamination.find_passages(docs, _table(spark, folder, "benchmark")).withColumn("n_hit", contamination.hit_words(F.col("found.spans")))
+    return found.select(
+        "doc_id",
+        "found.n_words",
+        "n_hit",
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
