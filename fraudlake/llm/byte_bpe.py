@@ -13,7 +13,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KNOWN_AT_ONCE = 500_000
+#: Characters of pre-tokens whose ids an encoder remembers.
+KNOWN_CHARS = 2_000_000
 #: Bytes as characters that no normalizer or splitter treats specially.
 FIRST_CHAR = 0x100
 TO_CHARS = {byte: FIRST_CHAR + byte for byte in range(256)}
@@ -82,6 +83,7 @@ class ByteBpe:
         self.model = SentencePieceProcessor(model_proto=serialize_model(tokens))
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.known: dict[str, bytes] = {}
+        self.known_chars = 0
 
     def _ids(self, pieces: list[str]) -> Iterable[list[int]]:
         encoded = [piece.encode("utf-8", "replace") for piece in pieces]
@@ -94,9 +96,11 @@ class ByteBpe:
         """Token ids of a text, each different pre-token encoded once."""
         pieces = self.split(text)
         fresh = [p for p in dict.fromkeys(pieces) if p not in self.known]
-        if len(self.known) + len(fresh) > KNOWN_AT_ONCE:
+        self.known_chars += sum(map(len, fresh))
+        if self.known_chars > KNOWN_CHARS:
             self.known.clear()
             fresh = list(dict.fromkeys(pieces))
+            self.known_chars = sum(map(len, fresh))
         self.known.update((p, array("i", ids).tobytes()) for p, ids in zip(fresh, self._ids(fresh)))
         return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), dtype="i4")
 
@@ -114,15 +118,32 @@ def encode(text: Column, tokens: list[bytes], pattern: str) -> Column:
     return ids(text)
 
 
+def round_trip(text: Column, tokens: list[bytes], pattern: str) -> Column:
+    """``ids`` of a text column and the bytes ``decoded`` from them, in one Python pass; null counts as empty."""
+    shared = _shared(tokens)
+
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder = ByteBpe(shared.value, pattern)
+        for texts in batches:
+            ids = [coder.encode(t or "") for t in texts]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": [_joined(i, shared.value) for i in ids]})
+
+    return coded(text)
+
+
+def _joined(ids: np.ndarray, tokens: list[bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
 def decode(ids: Column, tokens: list[bytes]) -> Column:
     """Bytes of a column of token ids; null counts as empty, an id out of range is an error."""
     shared = _shared(tokens)
 
     @F.pandas_udf("binary")
     def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = shared.value.__getitem__
         for arrays in batches:
-            yield pd.Series([b"" if a is None else b"".join(map(token, a.tolist())) for a in arrays], dtype=object)
+            yield pd.Series([b"" if a is None else _joined(a, shared.value) for a in arrays], dtype=object)
 
     return joined(ids)
 

@@ -34,6 +34,11 @@ def _fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, for jobs that return much for each of them."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from the labels outside fold 0 of 5."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
@@ -49,6 +54,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of every document, learned from the rows outside fold 0 of 10."""
+    _small_batches(spark)
     docs = _table(spark, folder, "documents").select("doc_id", "text", (_fold("doc_id", 10) == 0).alias("held_out"))
     model = context_tree.fit(docs.filter(~F.col("held_out")))
     return context_tree.score(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
@@ -79,13 +85,13 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to byte-level BPE ids and decoded again, as digests of both."""
     tokens = byte_bpe.read_ranks(tokenizer_path("byte_bpe_50k.tiktoken"))
+    _small_batches(spark)
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    coded = docs.select("doc_id", byte_bpe.encode(F.col("text"), tokens, SPLIT_PATTERN).alias("ids"))
-    return coded.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), tokens).alias("decoded")).select(
+    return docs.select("doc_id", byte_bpe.round_trip(F.col("text"), tokens, SPLIT_PATTERN).alias("coded")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -45,35 +45,30 @@ def format_preferences(turns: DataFrame, pair_col: str = "pair_id", loss_role: s
     prompt, chosen, chosen_loss, rejected, rejected_loss``; the loss columns
     are the spans of a completion to train on, all else in it is masked.
 
-    Repeated rows count once; of different rows for one turn of a side the
-    greatest counts. Null roles and texts render as empty and equal each other.
-    Rows without pair, side or turn are left out. Sides that never part have
-    empty completions; a missing side has an empty one, and the other side's
-    turns are all completion. Other columns are ignored.
+    Repeated rows count once. Different rows for one turn follow each other by role
+    and text, rows without a turn number come last. Null roles and texts render as
+    empty and equal each other. Rows without pair or side are left out. Sides that
+    never part have empty completions; a missing side has an empty one, and the other
+    side's turns are all completion. Other columns are ignored.
     """
-    said = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    side = lambda name: F.max(F.when(F.col("side") == name, said)).alias(name)
-    steps = (
+    said = F.struct(
+        F.col("turn").isNull().alias("unnumbered"),
+        "turn",
+        F.coalesce("role", F.lit("")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+    side = lambda name: F.array_sort(F.collect_set(F.when(F.col("side") == name, said))).alias(name)
+    pairs = (
         turns.select(F.col(pair_col).alias("pair"), "side", "turn", "role", "text")
-        .filter(F.col("pair").isNotNull() & F.col("side").isin("chosen", "rejected") & F.col("turn").isNotNull())
-        .groupBy("pair", "turn")
+        .filter(F.col("pair").isNotNull() & F.col("side").isin("chosen", "rejected"))
+        .groupBy("pair")
         .agg(side("chosen"), side("rejected"))
     )
-    parted = ~F.col("chosen").eqNullSafe(F.col("rejected"))
-    pairs = steps.groupBy("pair").agg(
-        F.min(F.when(parted, F.col("turn"))).alias("fork"),
-        F.array_sort(F.collect_list(F.struct("turn", "chosen", "rejected"))).alias("steps"),
-    )
-    before = lambda s: F.col("fork").isNull() | (s["turn"] < F.col("fork"))
-    after = lambda name: F.filter(
-        F.transform(F.filter("steps", lambda s: ~before(s)), lambda s: s[name]), lambda t: t.isNotNull()
-    )
-    split = pairs.select(
-        "pair",
-        F.transform(F.filter("steps", before), lambda s: s["chosen"]).alias("shared"),
-        after("chosen").alias("chosen"),
-        after("rejected").alias("rejected"),
-    )
+    differ = lambda a, b: ~(a["role"].eqNullSafe(b["role"]) & a["text"].eqNullSafe(b["text"]))
+    fork = F.array_position(F.zip_with("chosen", "rejected", differ), True)
+    shared = F.when(fork > 0, fork - 1).otherwise(F.size("chosen")).cast("int")
+    rest = lambda name: F.slice(name, F.col("n") + 1, F.greatest(F.size(name) - F.col("n"), F.lit(0))).alias(name)
+    split = pairs.withColumn("n", shared).select("pair", F.slice("chosen", F.lit(1), F.col("n")).alias("shared"), rest("chosen"), rest("rejected"))
     return split.select(
         F.col("pair").alias(pair_col),
         F.size("shared").alias("prompt_turns"),

@@ -182,6 +182,14 @@ def _links(kinds: DataFrame, quantizer: Quantizer, threshold: float) -> DataFram
     return queries.groupBy(*by).cogroup(rows.groupBy(*by)).applyInPandas(compared, "id long, root long, links long")
 
 
+def _fitted(kinds: DataFrame, count: int) -> Quantizer:
+    """A quantizer for ``count`` vectors of one length, learned from a sample drawn by id."""
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, SAMPLE_ROWS / count)
+    sample = kinds.filter(drawn).select("id", "vector").toPandas().sort_values("id")
+    sample = sample if len(sample) else kinds.select("id", "vector").limit(1).toPandas()
+    return Quantizer.fit(_units(sample["vector"]), min(MOST_LISTS, 1 + count // LIST_ROWS))
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     id_col: str = "vec_id",
@@ -194,12 +202,12 @@ def near_duplicate_vectors(
     Returns a row per row of ``vectors``: ``id_col`` (a whole number),
     ``n_links`` (other vectors linked directly), ``component_id`` (the smallest
     id reachable by links) and ``kept`` (the row has that id). Equal vectors
-    are searched once and counted as often as they come. Vectors that are null,
-    all zero or of another length than most, that hold a null or non-finite
-    number, or have no label, have no links.
+    are searched once and counted as often as they come. Vectors that are null or
+    all zero, that hold a null or non-finite number, or have no label, have no links.
 
-    The lists and codes are fitted on about 20,000 vectors; all are indexed,
-    and all are queries. There is about one list per 1000 vectors, up to 4096.
+    Vectors of each length are searched on their own. Their lists and codes are fitted
+    on about 20,000 vectors; all are indexed, and all are queries. There is about one
+    list per 1000 vectors, up to 4096.
     """
     vector = F.transform(F.col(vector_col), lambda x: x.cast("double") + F.lit(0.0))
     rows = staged(
@@ -208,21 +216,14 @@ def near_duplicate_vectors(
         "vectors",
     )
     usable = rows.filter("usable")
-    lengths = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    width = lengths["n"] if lengths else 0
-    usable = usable.filter(F.size("vector") == width)
     kinds = staged(usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vector-kinds")
-    count = kinds.count()
-    if not count:
-        alone = rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-        return alone.withColumn("kept", F.lit(True))
-
-    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, SAMPLE_ROWS / count)
-    sample = kinds.filter(drawn).select("id", "vector").toPandas().sort_values("id")
-    sample = sample if len(sample) else kinds.select("id", "vector").limit(1).toPandas()
-    quantizer = Quantizer.fit(_units(sample["vector"]), min(MOST_LISTS, 1 + count // LIST_ROWS))
+    width = F.size("vector")
+    found_links = kinds.select("id", F.col("id").alias("root"), F.lit(0).cast("long").alias("links")).limit(0)
+    for length, count in sorted(kinds.groupBy(width).count().collect()):
+        own = kinds.filter(width == length)
+        found_links = found_links.union(_links(own.select("id", "label", "vector", "copies"), _fitted(own, count), threshold))
 
-    links = staged(_links(kinds.select("id", "label", "vector", "copies"), quantizer, threshold), "vector-links")
+    links = staged(found_links, "vector-links")
     totals = links.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(links.select("id", "root"))
     found = (

@@ -74,3 +74,11 @@ def test_vectors_against_brute_force(spark):
     assert sum(found[i].component_id == root[i] for i in good) >= 0.9 * len(good)
     assert len(found) == len(rows)
     assert all(r.n_links == 0 and r.component_id == i and r.kept for i, r in found.items() if i not in good)
+
+
+def test_vectors_of_every_length_are_searched(spark):
+    rows = [(1, [1.0, 2.0]), (2, [1.0, 2.0]), (3, [2.0, 4.01]), (4, [1.0, 2.0, 0.0]), (5, [1.0, 2.0, 0.0]), (6, [9.0])]
+    vectors = spark.createDataFrame([(i, v, 0) for i, v in rows], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(vectors).collect()}
+    assert found == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (1, 4), 5: (1, 4), 6: (0, 6)}
+    assert near_duplicate_vectors(vectors.limit(0)).count() == 0

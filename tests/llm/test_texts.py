@@ -208,3 +208,23 @@ def test_preference_pairs_part_after_the_shared_turns(spark):
     assert one.prompt == "<|user|>\nHi<|end|>\n" and one.chosen == "<|assistant|>\nHello!<|end|>\n"
     assert [one.chosen[s.start : s.end] for s in one.chosen_loss] == ["Hello!<|end|>\n"]
     assert [one.rejected[s.start : s.end] for s in one.rejected_loss] == ["No.<|end|>\n"]
+
+
+def test_every_turn_is_rendered(spark):
+    # Chat turns made up for the test.
+    both = [(7, side, turn, "user", text) for side in ("chosen", "rejected") for turn, text in ((0, "b"), (0, "a"), (None, "last"))]
+    rows = [*both, (7, "chosen", 1, "assistant", "yes"), (7, "chosen", 1, "assistant", "also"), (7, "rejected", 1, "assistant", "no")]
+    turns = spark.createDataFrame(rows, "pair_id long, side string, turn int, role string, text string")
+    (found,) = preference.format_preferences(turns).collect()
+    plain = lambda text: [part.split("|>\n")[-1] for part in text.split("<|end|>\n")[:-1]]
+    assert (plain(found.prompt), found.prompt_turns) == (["a", "b"], 2)
+    assert (plain(found.chosen), plain(found.rejected)) == (["also", "yes", "last"], ["no", "last"])
+
+
+def test_byte_bpe_round_trip_in_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "KNOWN_CHARS", 5)
+    tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    texts = spark.createDataFrame([("a few words, a few",), (None,), ("\u00fc",)], "text string")
+    both = texts.select("text", byte_bpe.round_trip(F.col("text"), tokens, jobs.SPLIT_PATTERN).alias("r"), byte_bpe.encode(F.col("text"), tokens, jobs.SPLIT_PATTERN).alias("ids"))
+    assert all(r.r.ids == r.ids and bytes(r.r.decoded).decode() == (r.text or "") for r in both.collect())
+    assert texts.limit(0).select(byte_bpe.round_trip(F.col("text"), tokens, jobs.SPLIT_PATTERN)).collect() == []
