@@ -65,8 +65,9 @@ def zone_base_score(lat: Column, lon: Column, zones=DEFAULT_ZONES, default: int
 
 def amount_factor(amount: Column) -> Column:
     """5 points per full 500 of amount, at most 20, whatever the currency."""
-    steps = F.floor(amount / F.lit(AMOUNT_STEP)).cast("bigint")
-    return F.least(steps * POINTS_PER_STEP, F.lit(MAX_AMOUNT_FACTOR).cast("bigint"))
+    # Decimals round when divided, so the fraction of the amount goes first.
+    whole = F.least(F.floor(amount), F.lit(AMOUNT_STEP * MAX_AMOUNT_FACTOR // POINTS_PER_STEP)).cast("bigint")
+    return F.floor(whole / AMOUNT_STEP) * POINTS_PER_STEP
 
 
 def risk_score(base_score: Column, amount: Column) -> Column:

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from fraudlake import schemas
 from fraudlake.operators.summary import GOLD_COLUMNS, daily_summary, daily_summary_sql
 from fraudlake.plans.contracts import enforced
-from fraudlake.plans.ingest import IngestPaths, ingest_batch
-from fraudlake.session import prepare
+from fraudlake.plans.increment import ingest_increment
+from fraudlake.plans.ingest import IngestPaths
+from fraudlake.session import prepare, staged
 
 
 @dataclass(frozen=True)
@@ -109,16 +110,18 @@ def catch_up(spark: SparkSession, silver: DataFrame, gold_path: str, since: dt.d
 
 
 def ingest_to_gold(spark: SparkSession, messages: DataFrame, paths: IngestPaths, gold_path: str) -> RefreshResult:
-    """Ingest ``messages``, then refresh the Gold days that received Silver rows.
+    """Ingest ``messages``, then refresh the Gold days they belong to.
 
     A transaction is one message here: redeliveries count once, a transaction
     published under two message ids counts twice. Messages stored by an earlier
-    run are skipped, so a second run over the same messages changes nothing.
+    run are skipped, but their days are compared with Gold again, so a run that
+    failed before Gold is made good by the next one. Only days that differ are
+    written: a second run over the same messages changes nothing.
     """
-    start = dt.datetime.now(dt.timezone.utc)
-    ingest_batch(spark, messages, paths, skip_stored=True)
+    dates = ingest_increment(spark, messages, paths).event_dates
     silver = read_silver(spark, paths.silver).withColumn("tx_id", F.col("message_id"))
-    return catch_up(spark, silver, gold_path, start)
+    fresh = _as_gold(silver.join(dates, "event_date", "left_semi")).select(*GOLD_COLUMNS)
+    return _upsert(staged(fresh.subtract(read_gold(spark, gold_path)), "gold-days"), gold_path)
 
 
 # DuckDB statements of the refreshed Gold tables, over views named after the tables.

@@ -23,6 +23,7 @@ from fraudlake.operators import risk as R
 from fraudlake.operators import summary as S
 from fraudlake.operators import velocity as V
 from fraudlake.plans import gold as G
+from fraudlake.plans import increment as N
 from fraudlake.plans import ingest as I
 from fraudlake.plans import publish as P
 from fraudlake.plans import replay as RP
@@ -41,6 +42,7 @@ LOOKUP_CARD = "CARD-K9T4W2M8"
 LOOKUP_RANGE = (dt.date(2025, 11, 10), dt.date(2025, 11, 12))
 SCAN_DAY = dt.date(2025, 11, 15)
 RETENTION_AS_OF = dt.date(2025, 12, 3)
+LATE_ORIGIN = "batch-bridge"
 
 
 def _messages(spark: SparkSession, base: str) -> DataFrame:
@@ -336,6 +338,15 @@ def ingest_batch(spark: SparkSession, base: str) -> DataFrame:
     return I.ingest_batch(spark, _messages(spark, base), paths)
 
 
+def ingest_increment(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest all messages but those of a gateway that delivers late, then the whole feed; return what that changed in Silver."""
+    paths = I.IngestPaths.under(new_work_dir(spark, "increment"))
+    messages = _messages(spark, base)
+    late = F.coalesce(F.col("attributes")["origin"] == LATE_ORIGIN, F.lit(False))
+    N.ingest_increment(spark, messages.where(~late), paths)
+    return N.ingest_increment(spark, messages, paths).changes
+
+
 def bronze_dedup(spark: SparkSession, base: str) -> DataFrame:
     return RP.bronze_dedup(read_table(spark, base, "raw_archive"))
 
