@@ -327,6 +327,13 @@ def fit(docs: DataFrame, text_col: str = "text", depth: int = 5) -> CorpusModel:
     return CorpusModel(words, tokens, types, None if runs.isEmpty() else ContextTree.build(runs, depth))
 
 
+def _frequent_words(model: CorpusModel, frequent: int, divisor: float) -> dict[bytes, float]:
+    """Log10 frequency of the words that make up one in ``frequent`` tokens or more."""
+    often = model.words.filter(F.col("n") * frequent >= model.tokens).toPandas()
+    logs = np.log10((often["n"].to_numpy(dtype=float) + 0.1) / divisor)
+    return dict(zip((w.encode() for w in often["word"]), logs.tolist()))
+
+
 def score(
     docs: DataFrame,
     model: CorpusModel,
@@ -348,13 +355,10 @@ def score(
     Null texts count as empty; repeated rows stay. An untrained tree gives each
     bit one half.
     """
-    spark = docs.sparkSession
-    often = model.words.filter(F.col("n") * frequent >= model.tokens).toPandas()
+    spark, tree = docs.sparkSession, model.tree
     divisor = model.tokens + 0.1 * (model.types + 1)
-    logs = np.log10((often["n"].to_numpy(dtype=float) + 0.1) / divisor)
-    tree = model.tree
     depth, answers = (0, None) if tree is None else (tree.depth, tree.frequent(frequent_runs))
-    shared = spark.sparkContext.broadcast((dict(zip((w.encode() for w in often["word"]), logs.tolist())), answers))
+    shared = spark.sparkContext.broadcast((_frequent_words(model, frequent, divisor), answers))
     result = "n_tokens long, n_frequent long, frequent_score double, n_bytes long, bits double"
 
     @F.pandas_udf(f"{result}, rare array<string>, rare_runs array<long>")
