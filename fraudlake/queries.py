@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlake.functions.checks import validate
+from fraudlake.operators import asof as A
+from fraudlake.operators import cube as CU
 from fraudlake.operators import dead_letters as D
 from fraudlake.operators import investigations as INV
 from fraudlake.operators import messages as M
 from fraudlake.operators import quality as Q
 from fraudlake.operators import risk as R
+from fraudlake.operators import rolling as RM
 from fraudlake.operators import summary as S
 from fraudlake.operators import velocity as V
 from fraudlake.plans import gold as G
@@ -33,6 +36,7 @@ from fraudlake.schemas import JSON_TIMESTAMP_FORMAT
 from fraudlake.session import new_work_dir, prepare, staged
 from fraudlake.sources import read_envelope, read_envelope_stream, read_table, table_glob, table_path, with_publish_date
 from fraudlake.streaming import ingest as SI
+from fraudlake.streaming import retries as SR
 from fraudlake.streaming import views as SV
 
 # Sample parameters of the parameterized jobs.
@@ -307,8 +311,23 @@ def gold_refresh_by_publish_time(spark: SparkSession, base: str) -> DataFrame:
     return S.summary_by_publish_time(_silver(spark, base))
 
 
+def gold_cube(spark: SparkSession, base: str) -> DataFrame:
+    return CU.gold_cube(_silver(spark, base))
+
+
+def rolling_card_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Store one row of sketches a day and estimate each day's last 7, 30 and 90 days from them."""
+    path = new_work_dir(spark, "card-sketches")
+    RM.write_sketches(RM.daily_sketches(_silver(spark, base)), path)
+    return RM.rolling_metrics(RM.read_sketches(spark, path))
+
+
 # Investigations
 
+def last_alert_per_transaction(spark: SparkSession, base: str) -> DataFrame:
+    return A.last_alert_per_transaction(_txns(spark, base))
+
+
 def card_travel_speed(spark: SparkSession, base: str) -> DataFrame:
     return INV.card_travel_speed(_txns(spark, base))
 
@@ -469,3 +488,9 @@ def stream_zone_counts(spark: SparkSession, base: str) -> DataFrame:
     SI.await_all([SV.zone_counts_query(_feed(spark, base), paths)])
     return SV.latest_snapshot(spark, paths.sink("zone_counts"), SV.ZONE_COUNTS_SCHEMA).select(
         "event_date", "risk_zone", "transactions", "total_amount", "max_risk_score")
+
+
+def stream_retry_after_reject(spark: SparkSession, base: str) -> DataFrame:
+    paths = _stream_paths(spark, "stream-retries")
+    SI.await_all([SR.retries_query(_feed(spark, base), _feed(spark, base), paths)])
+    return spark.read.schema(SR.RETRIES_SCHEMA).parquet(paths.sink("retries"))

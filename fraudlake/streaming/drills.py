@@ -17,6 +17,7 @@ from fraudlake.operators.messages import dedup_messages, valid_rows
 from fraudlake.operators.velocity import window_counts
 from fraudlake.session import new_work_dir, prepare
 from fraudlake.sources import read_envelope, read_envelope_stream, table_path
+from fraudlake.streaming import corrections as SC
 from fraudlake.streaming import ingest as SI
 from fraudlake.streaming import views as SV
 from fraudlake.streaming.late import late_data_report
@@ -98,3 +99,14 @@ def stream_late_data(spark: SparkSession, base: str, delay: str = "60 seconds")
     valid = valid_rows(validate(dedup_messages(messages)))
     exact = window_counts(valid, "card_id", "publish_time")
     return late_data_report(streamed, exact)
+
+
+def stream_velocity_corrected(spark: SparkSession, base: str) -> DataFrame:
+    """Velocity counts of the feed in eight micro-batches, with the corrections that late messages make."""
+    prepare(spark)
+    root = new_work_dir(spark, "corrected-velocity")
+    feed = f"{root}/feed"
+    release(spark, stage_chunks(spark, read_envelope(spark, table_path(base, "bus_messages")), f"{root}/staging"), feed)
+    paths = SI.StreamPaths(f"{root}/sinks")
+    SI.await_all([SC.corrected_velocity_query(read_envelope_stream(spark, f"{feed}/chunk-*", max_files_per_trigger=1), paths)])
+    return SC.read_corrected_velocity(spark, paths)

@@ -162,3 +162,78 @@ def test_silver_restart_without_the_last_commit_record(spark, tmp_path):
         os.remove(os.path.join(commits, name))
     run()
     assert sorted(SI.read_silver_sink(spark, paths).select("message_id", "window_start").collect()) == before
+
+
+def test_redeliveries_count_once_and_silver_state_stays_bounded(spark, tmp_path):
+    feed = _feed(tmp_path)
+    rows = [_msg(i, i * 200) for i in range(40)]
+    for n in range(10):  # each file repeats the last message of the one before
+        _write_file(spark, feed, f"f{n}", rows[max(n * 4 - 1, 0) : n * 4 + 4], n + 1)
+    paths = SI.StreamPaths(str(tmp_path / "out"))
+    query = SI.silver_query(read_envelope_stream(spark, feed, 1), paths)
+    SI.await_all([query])
+    held = [sum(s["numRowsTotal"] for s in p["stateOperators"]) for p in query.recentProgress]
+    assert len(held) >= 10 and max(held[5:]) <= max(held[:5])  # the windows of the latest messages only
+    got = {(r.message_id, r.window_start): r.window_tx_count for r in SI.read_silver_sink(spark, paths).collect()}
+    exact = silver_frame(M.valid_transactions(spark.createDataFrame(rows, schemas.ENVELOPE))).collect()
+    closed = (T0 + dt.timedelta(seconds=39 * 200 - 60 - 300)).replace(tzinfo=None)
+    assert got == {(r.message_id, r.window_start): r.window_tx_count for r in exact if r.window_start <= closed}
+
+
+def test_late_messages_correct_counts_across_a_restart(spark, tmp_path):
+    from fraudlake.streaming import corrections as SC
+
+    feed = _feed(tmp_path)
+    paths = SI.StreamPaths(str(tmp_path / "out"))
+    run = lambda: SI.await_all([SC.corrected_velocity_query(read_envelope_stream(spark, feed, 1), paths)])
+    rows = [_msg(n, s) for n, s in enumerate([10, 20, 2000, 30, 2010, 9000, 40, 2020, 20_000])]
+    for n, row in enumerate(rows[:5]):
+        _write_file(spark, feed, f"f{n}", [row, rows[0]], n + 1)
+    run()
+    for n, row in enumerate(rows[5:], 5):
+        _write_file(spark, feed, f"f{n}", [row, rows[3]], n + 1)
+    run()
+    found = {(r.card_id, r.window_start): r for r in SC.read_corrected_velocity(spark, paths).collect()}
+    exact = window_counts(M.valid_transactions(spark.createDataFrame(rows, schemas.ENVELOPE)), "card_id", "publish_time")
+    closed = (T0 + dt.timedelta(seconds=10_000)).replace(tzinfo=None)
+    assert {k: r.tx_count for k, r in found.items()} == {
+        (r.card_id, r.window_start): r.tx_count for r in exact.collect() if r.window_start < closed}
+    first = found["CARD-A1B2C3D4", T0.replace(tzinfo=None)]
+    assert (first.emitted_count, first.correction_count) == (2, 2)
+
+
+def test_retries_equal_all_pairs_and_old_messages_are_forgotten(spark, tmp_path):
+    from fraudlake.streaming import retries as SR
+
+    feed = _feed(tmp_path)
+    paths = SI.StreamPaths(str(tmp_path / "out"))
+    bad = lambda i, s, card="CARD-A1B2C3D4": _msg(i, s, body=payload(card_id=card, amount=-1))
+    rows = [bad(0, 0), _msg(1, 0), _msg(2, 300), _msg(3, 300.5), bad(4, 290), _msg(5, 100, card="CARD-ZZZZZZZZ"), bad(6, 700),
+            _msg(7, 699), _msg(8, 650), _msg(9, 702), bad(10, 3, card="?"), _msg(11, 9, body=b"[]")]
+    far = _msg(20, 9 * 86_400)
+    for n, part in enumerate([rows[:5], rows[4:9], rows[9:], [far], [_msg(21, 9 * 86_400 + 1)]]):
+        _write_file(spark, feed, f"f{n}", part, n + 1)
+    run = lambda: SR.retries_query(*(read_envelope_stream(spark, feed, 1) for _ in range(2)), paths)
+    query = run()
+    SI.await_all([query])
+    pairs = lambda: sorted((r.rejected_id, r.valid_id, r.rule, r.delay_seconds) for r in spark.read.parquet(paths.sink("retries")).collect())
+    expected = [("m0", "m2", 9, 300.0), ("m4", "m2", 9, 10.0), ("m4", "m3", 9, 10.5), ("m6", "m9", 9, 2.0)]
+    assert pairs() == expected
+    join = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert join[-1] <= 2 < max(join)
+    SI.await_all([run()])
+    assert pairs() == expected
+
+
+def test_alert_and_dedup_streams_equal_batch(spark, tmp_path):
+    feed = _feed(tmp_path)
+    rows = [_msg(i, i * 20) for i in range(9)] + [_msg(50, 9000)]
+    _write_file(spark, feed, "a", rows[:6], 1)
+    _write_file(spark, feed, "b", rows[4:], 2)
+    paths = SI.StreamPaths(str(tmp_path / "out"))
+    read = lambda: read_envelope_stream(spark, feed, 1)
+    SI.await_all([SV.velocity_query(read(), paths, threshold=5, name="alerts"), SV.dedup_query(read(), paths)])
+    exact = window_counts(M.valid_transactions(spark.createDataFrame(rows, schemas.ENVELOPE)), "card_id", "publish_time")
+    alerts = spark.read.parquet(paths.sink("alerts")).select("card_id", "window_start", "tx_count")
+    assert sorted(alerts.collect()) == sorted(exact.where("tx_count > 5").select(*alerts.columns).collect())
+    assert sorted(r.message_id for r in spark.read.parquet(paths.sink("messages")).collect()) == sorted(r[0] for r in rows)
