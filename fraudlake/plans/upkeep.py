@@ -158,3 +158,33 @@ FROM dead_letter_log
 WHERE CAST(pipeline_timestamp AT TIME ZONE 'UTC' AS DATE) >= DATE '2025-12-03' - INTERVAL 30 DAY
 GROUP BY 2
 """
+
+
+ROWS_PER_TASK = 5_000_000
+
+
+def lookup_blocks(silver: DataFrame, block_rows: int, keys: tuple[str, str] = ("card_id", "merchant_id")) -> DataFrame:
+    """Silver with a ``block`` number: at most ``block_rows`` rows each, that span few values of both keys.
+
+    Rows are cut by the first key into about as many strips as a strip has blocks, and
+    each strip by the second key. So a lookup by either key needs about the square root of all blocks.
+    Rows come out sorted by block, a task's blocks after those of the one before.
+    """
+    rows = silver.count()
+    blocks = 1 + rows // block_rows
+    strips = max(1, round(blocks**0.5))
+    first, second = keys
+    # A value with many rows takes strips of its own width; its rows are dealt by the second key alone.
+    strip = F.spark_partition_id().alias("_strip")
+    cut = silver.repartitionByRange(strips, first).select("*", strip)
+    order = ["_strip", second, first]
+    dealt = cut.repartitionByRange(max(1, min(blocks // 2, rows // ROWS_PER_TASK)), *order).sortWithinPartitions(*order)
+    # The id counts a task's rows in its lower 33 bits, below the task's own number.
+    row = F.monotonically_increasing_id()
+    place = row.bitwiseAND(F.lit((1 << 33) - 1))
+    return dealt.withColumn("block", row - place + F.floor(place / block_rows)).drop("_strip")
+
+
+def write_lookup_layout(silver: DataFrame, path: str, block_rows: int) -> None:
+    """Write Silver in such blocks to a new location, one file a block, whose statistics let readers skip it."""
+    lookup_blocks(silver, block_rows).write.mode("errorifexists").option("maxRecordsPerFile", block_rows).parquet(path)

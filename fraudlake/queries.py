@@ -47,6 +47,7 @@ LOOKUP_RANGE = (dt.date(2025, 11, 10), dt.date(2025, 11, 12))
 SCAN_DAY = dt.date(2025, 11, 15)
 RETENTION_AS_OF = dt.date(2025, 12, 3)
 LATE_ORIGIN = "batch-bridge"
+LOOKUP_BLOCK_ROWS = 250
 
 
 def _messages(spark: SparkSession, base: str) -> DataFrame:
@@ -400,6 +401,15 @@ def table_contract_check(spark: SparkSession, base: str) -> DataFrame:
             .unionByName(violations(read_table(spark, base, "fraud_summary"), "gold")))
 
 
+def silver_lookup_layout(spark: SparkSession, base: str) -> DataFrame:
+    """Silver written in blocks of 250 rows for lookups by card or by merchant; returns which row is in which block."""
+    out = new_work_dir(spark, "silver-lookup")
+    silver = _silver(spark, base)
+    U.write_lookup_layout(silver, out, LOOKUP_BLOCK_ROWS)
+    return spark.read.schema(silver.schema.add("block", "bigint")).parquet(out).select(
+        "tx_id", "card_id", "merchant_id", "event_date", "window_start", "block")
+
+
 # Dead letters
 
 def dead_letter_windows(spark: SparkSession, base: str) -> DataFrame:
@@ -494,3 +504,9 @@ def stream_retry_after_reject(spark: SparkSession, base: str) -> DataFrame:
     paths = _stream_paths(spark, "stream-retries")
     SI.await_all([SR.retries_query(_feed(spark, base), _feed(spark, base), paths)])
     return spark.read.schema(SR.RETRIES_SCHEMA).parquet(paths.sink("retries"))
+
+
+def stream_card_sessions(spark: SparkSession, base: str) -> DataFrame:
+    paths = _stream_paths(spark, "stream-sessions")
+    SI.await_all([SV.card_sessions_query(_feed(spark, base), paths)])
+    return SV.read_card_sessions(spark, paths)

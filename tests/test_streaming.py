@@ -237,3 +237,26 @@ def test_alert_and_dedup_streams_equal_batch(spark, tmp_path):
     alerts = spark.read.parquet(paths.sink("alerts")).select("card_id", "window_start", "tx_count")
     assert sorted(alerts.collect()) == sorted(exact.where("tx_count > 5").select(*alerts.columns).collect())
     assert sorted(r.message_id for r in spark.read.parquet(paths.sink("messages")).collect()) == sorted(r[0] for r in rows)
+
+
+def test_sessions_equal_plain_merging_in_any_order(spark, tmp_path):
+    feed = _feed(tmp_path)
+    places = {"STANDARD": (0.0, 0.0, 300), "MEDIUM_RISK": (40.0, 30.0, 600), "HIGH_RISK": (5.0, 105.0, 900)}
+    plan = [(0, "STANDARD"), (300, "STANDARD"), (9000, "HIGH_RISK"), (10_000, "STANDARD"), (9899, "STANDARD"), (299, "MEDIUM_RISK"),
+            (3590, "STANDARD"), (3610, "STANDARD"), (20_000, "STANDARD"), (898, "STANDARD")]
+    body = lambda i, zone: payload(tx_id=f"00000000-0000-4000-8000-{i:012d}", lat=places[zone][0], lon=places[zone][1])
+    rows = [_msg(i, s, body=body(i, zone)) for i, (s, zone) in enumerate(plan)]
+    for n, part in enumerate([rows[:4], rows[4:6], [*rows[6:], rows[0]]]):
+        _write_file(spark, feed, f"f{n}", part, n + 1)
+    paths = SI.StreamPaths(str(tmp_path / "out"))
+    for _ in range(2):  # the second run finds nothing new
+        SI.await_all([SV.card_sessions_query(read_envelope_stream(spark, feed, 1), paths)])
+    merged: list[list[int]] = []
+    for start, end in sorted((s, s + places[zone][2]) for s, zone in plan):
+        if merged and start < merged[-1][1]:
+            merged[-1] = [merged[-1][0], max(end, merged[-1][1]), merged[-1][2] + 1]
+        else:
+            merged.append([start, end, 1])
+    at = lambda t: int((t.replace(tzinfo=dt.timezone.utc) - T0).total_seconds())
+    found = SV.read_card_sessions(spark, paths).collect()
+    assert sorted([at(r.session_start), at(r.session_end), r.transactions] for r in found) == merged

@@ -67,3 +67,22 @@ def test_contract_violations_and_enforced_writes(spark, tmp_path):
                    ("summary_date", "duplicate_key"): 2}
     with pytest.raises(Exception):
         enforced(gold, "gold").write.parquet(str(tmp_path / "bad"))
+
+
+def test_lookups_by_card_or_merchant_read_few_blocks(spark, tables, tmp_path):
+    from collections import Counter
+
+    from fraudlake.sources import read_table
+
+    silver, path, size = read_table(spark, tables("sf0.01"), "enriched_txns"), str(tmp_path / "lookup"), 50
+    U.write_lookup_layout(silver, path, size)
+    written = spark.read.parquet(path)
+    assert Counter(map(tuple, written.drop("block").collect())) == Counter(map(tuple, silver.collect()))
+    rows = written.select("block", "card_id", "merchant_id", F.input_file_name().alias("file")).toPandas()
+    blocks = rows.groupby("block")
+    assert blocks.size().max() <= size and len(blocks) <= 2 * len(rows) / size + 1
+    assert (blocks["file"].nunique() == 1).all() and rows["file"].nunique() == len(blocks)
+    for key in ("card_id", "merchant_id"):
+        low, high, held = blocks[key].min(), blocks[key].max(), blocks[key].apply(set)
+        wasted = [sum((low <= v) & (v <= high)) - sum(v in some for some in held) for v in rows[key].unique()]
+        assert sum(wasted) / len(wasted) <= 3 * len(blocks) ** 0.5
