@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlake.functions.checks import canonical_uuid
+from fraudlake.functions.payload import FIELDS, json_kind, parse_strict
+from fraudlake.session import prepare
 
 
 def validation_rule_counts(checked: DataFrame) -> DataFrame:
@@ -64,3 +66,16 @@ def publish_lag_quantiles(valid: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
     return agg.select("publish_date", "messages", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"),
                       F.col("_q")[2].alias("p99"), "max_lag")
+
+
+def payload_schema_drift(messages: DataFrame) -> DataFrame:
+    """Every top-level key and JSON type in the payloads of archived messages, with how many and since when.
+
+    Only payloads that are one JSON object count. ``known`` marks the keys of a transaction.
+    """
+    prepare(messages.sparkSession)
+    fields = F.try_variant_get(parse_strict(F.col("raw_payload")), "$", "map<string,variant>")
+    keys = messages.select("publish_time", F.explode(fields).alias("key_name", "value"))
+    return keys.groupBy("key_name", json_kind(F.col("value")).alias("json_type")).agg(
+        F.count("*").alias("messages"), F.min("publish_time").alias("first_seen"), F.max("publish_time").alias("last_seen"),
+    ).withColumn("known", F.col("key_name").isin(*FIELDS))

@@ -51,3 +51,15 @@ def land_feed(messages: DataFrame, path: str, files: int | None = None) -> None:
     if files:
         out = out.repartitionByRange(files, "publish_time")
     out.write.mode("errorifexists").parquet(path)
+
+
+def repaired_messages(repaired: DataFrame) -> DataFrame:
+    """Envelopes of repaired payloads (``original_payload, repaired``), published now.
+
+    The id follows from the original payload, so repairing the same dead letter again gives no further message.
+    """
+    return repaired.select(
+        F.concat(F.lit("repair-"), F.sha2("original_payload", 256)).alias("message_id"),
+        F.current_timestamp().alias("publish_time"),
+        F.encode("repaired", "UTF-8").alias("data"),
+        F.create_map(F.lit("origin"), F.lit("dead-letter-repair")).alias("attributes"))

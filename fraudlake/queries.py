@@ -18,6 +18,7 @@ from fraudlake.functions.checks import validate
 from fraudlake.operators import asof as A
 from fraudlake.operators import cube as CU
 from fraudlake.operators import dead_letters as D
+from fraudlake.operators import history as H
 from fraudlake.operators import investigations as INV
 from fraudlake.operators import messages as M
 from fraudlake.operators import quality as Q
@@ -325,6 +326,14 @@ def rolling_card_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 # Investigations
 
+def card_history_features(spark: SparkSession, base: str) -> DataFrame:
+    return H.card_history_features(_txns(spark, base))
+
+
+def payload_schema_drift(spark: SparkSession, base: str) -> DataFrame:
+    return Q.payload_schema_drift(RP.archived_messages(read_table(spark, base, "raw_archive")))
+
+
 def last_alert_per_transaction(spark: SparkSession, base: str) -> DataFrame:
     return A.last_alert_per_transaction(_txns(spark, base))
 
@@ -436,6 +445,14 @@ def dead_letter_revalidate(spark: SparkSession, base: str) -> DataFrame:
     return D.dead_letter_revalidate(read_table(spark, base, "dead_letter_log"))
 
 
+def dead_letter_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the repaired dead letters as a new feed; return what was repaired."""
+    prepare(spark)
+    repaired = staged(D.dead_letter_repair(read_table(spark, base, "dead_letter_log")), "repaired-payloads")
+    P.land_feed(P.repaired_messages(repaired), new_work_dir(spark, "repaired-feed"))
+    return repaired.drop("repaired")
+
+
 # Streaming jobs: each reads the feed as a stream, runs until all available
 # input is processed, and returns what its sinks hold.
 
