@@ -16,7 +16,7 @@ UNDETERMINED = "und"
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 LETTERS = r"\p{L}[\p{L}\p{M}]*"
 LONGEST_GRAM = 5
-KNOWN_AT_ONCE = 300_000
+KNOWN_AT_ONCE = 150_000
 
 
 def grams(word: str, size: int) -> list[str]:
@@ -76,20 +76,16 @@ class LanguageModel:
         return self.languages[best], float(likelihood[best] / likelihood.sum())
 
 
-def _log_table(counts: DataFrame, item: str, entries: int) -> dict[str, dict[str, float]]:
-    """Log frequency by item and language of the items that make up 1/``entries`` of a language.
-
-    So no language has more than ``entries`` items, however much text it has.
-    """
+def _log_table(counts: DataFrame, item: str, languages: list[str], least: int) -> Table:
+    """Log frequencies of the items counted ``least`` times or more in a language; elsewhere that of a tenth of an occurrence."""
     totals = {row["lang"]: row["n"] for row in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    if not totals:
-        return {}
-    least = F.create_map(*(F.lit(v) for lang, n in totals.items() for v in (lang, n / entries)))
-    rows = counts.filter(F.col("n") >= least[F.col("lang")]).select("lang", item, "n").toPandas()
-    table: dict[str, dict[str, float]] = {}
-    for lang, name, n in rows.itertuples(index=False):
-        table.setdefault(name, {})[lang] = math.log(n / totals[lang])
-    return table
+    rows = counts.filter(F.col("n") >= least).select("lang", item, "n").toPandas()
+    places = {name: place for place, name in enumerate(rows[item].unique())}
+    logs = np.full((len(places), len(languages)), math.log(0.1 / max(totals.values(), default=1)))
+    column = rows["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy(dtype=np.int64)
+    total = rows["lang"].map(totals).to_numpy(dtype=np.float64)
+    logs[rows[item].map(places).to_numpy(dtype=np.int64), column] = np.log(rows["n"].to_numpy(dtype=np.float64) / total)
+    return Table(places, logs)
 
 
 def fit(
@@ -98,13 +94,13 @@ def fit(
     text_col: str = "text",
     lang_col: str = "lang",
     rows_per_language: int = 2000,
-    entries: int = 50_000,
+    least: int = 2,
 ) -> LanguageModel:
     """Learn word and n-gram frequencies from about ``rows_per_language`` texts per language.
 
     Texts are drawn by a hash of ``key``, whole. Rows with a null text or
     language are left out; without any row the model knows no language and
-    answers ``und``. Each table keeps ``entries`` items per language at most.
+    answers ``und``. Every word and n-gram that a language has ``least`` times in them is known.
     """
     rows = labelled.select(F.col(key).alias("key"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna(
         subset=["text", "lang"]
@@ -122,7 +118,7 @@ def fit(
         .persist()
     )
     marked = F.concat(F.lit("<"), "word", F.lit(">"))
-    tables = {}
+    languages, tables = sorted(sizes), {}
     for size in range(1, LONGEST_GRAM + 1):
         starts = F.sequence(F.lit(1), F.length(marked) - size + 1)
         pieces = F.transform(starts, lambda i: F.substring(marked, i, F.lit(size)))
@@ -132,18 +128,10 @@ def fit(
             .groupBy("lang", "gram")
             .agg(F.sum("n").alias("n"))
         )
-        tables[size] = _log_table(counts, "gram", entries)
-    known = _log_table(words, "word", entries)
+        tables[size] = _log_table(counts, "gram", languages, least)
+    known = _log_table(words, "word", languages, least)
     words.unpersist()
-
-    languages = sorted(sizes)
-    missing = math.log(0.1 / entries)
-
-    def packed(table: dict[str, dict[str, float]]) -> Table:
-        logs = np.array([[by.get(lang, missing) for lang in languages] for by in table.values()])
-        return Table({name: i for i, name in enumerate(table)}, logs)
-
-    return LanguageModel(languages, packed(known), {size: packed(tables[size]) for size in sorted(tables, reverse=True)})
+    return LanguageModel(languages, known, {size: tables[size] for size in sorted(tables, reverse=True)})
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

@@ -49,6 +49,10 @@ def fingerprint_column(text: Column | str, shingle_words: int = 4) -> Column:
     return of(text)
 
 
+#: From here on, two wide segments find the same pairs with less work than three.
+MANY_FINGERPRINTS = 100_000_000
+
+
 def _balls(max_bits: int, segments: int) -> list[tuple[int, int, int]]:
     """Segment number, segment mask and flipped bits of every probe.
 
@@ -126,7 +130,8 @@ def near_duplicates(
         "fingerprints",
     )
     kinds = staged(rows.groupBy("fp").agg(F.min("id").alias("first_id")), "fingerprint-kinds")
-    groups = connected_components(close_pairs(kinds.select("fp"), max_bits))
+    segments = 2 if kinds.count() > MANY_FINGERPRINTS else 3
+    groups = connected_components(close_pairs(kinds.select("fp"), max_bits, segments))
     linked = groups.join(kinds, F.col("node") == F.col("fp")).select("fp", "root", "first_id")
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     merged = linked.join(smallest, "root").select("fp", "component_id")
