@@ -14,10 +14,10 @@ from fraudlake.operators import messages as M
 VALUES = [
     None, True, False, 0, -1, 1, 1.5, 1e308, -0.0, 999999.999999, 1000000, 12345678901234567890,
     "", " ", "\t", "\u3000", "\x1c", "\x1f\x1e", "\u1680", "\u2028", "\u202f\u205f", "\u180e", "\u200b",
-    "\ufeff", "\x85", "\xa0x", "x", "CAD", "cad", "USD ", "CARD-A1B2C3D4", "CARD-A1B2C3D4\n",
-    "CARD-A1B2C3D4\n\n", "CARD-A1B2C3D", "{550e8400-e29b-41d4-a716-446655440000}",
-    "urn:uuid:550e8400-e29b-41d4-a716-446655440000", "550e8400e29b41d4a716446655440000",
-    "550e8400-e29b-41d4-a716-44665544000g", "2026-03-07", "2026-03-07T12", "2026-03-07 12:30",
+    "\ufeff", "\x85", "\xa0x", "x", "CAD", "cad", "USD ", "CARD-H7RW2PXK", "CARD-H7RW2PXK\n",
+    "CARD-H7RW2PXK\n\n", "CARD-A1B2C3D", "{3c9be1f4-70d2-4a5b-8e16-92af0c7d4b58}",
+    "urn:uuid:3c9be1f4-70d2-4a5b-8e16-92af0c7d4b58", "3c9be1f470d24a5b8e1692af0c7d4b58",
+    "3c9be1f4-70d2-4a5b-8e16-92af0c7d4b5g", "2026-03-07", "2026-03-07T12", "2026-03-07 12:30",
     "2026-03-07T12:30:59.9999999", "2026-03-07T12:30:59+23:59", "2026-03-07T12:30:59-24:00",
     "2026-13-01", "2026-02-29", "2024-02-29T00:00:00Z", "0000-01-01", "2026-03-07T12:00:00z",
     "2026-03-07T25:00", "NaN", [], [1], {}, {"a": None},

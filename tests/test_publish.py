@@ -14,11 +14,11 @@ def test_encoded_messages_validate_and_parse_back(spark):
     # Transactions made up for the test.
     utc = dt.timezone.utc
     rows = [
-        ("550e8400-e29b-41d4-a716-446655440000", "CARD-A1B2C3D4", Decimal("150.000000000"), "CAD", "MERCH-001",
+        ("3c9be1f4-70d2-4a5b-8e16-92af0c7d4b58", "CARD-H7RW2PXK", Decimal("150.000000000"), "CAD", "MERCH-001",
          43.65, -79.38, dt.datetime(2026, 3, 7, 12, 0, tzinfo=utc)),
-        ("6ba7b810-9dad-11d1-80b4-00c04fd430c8", "CARD-A1B2C3D4\n", Decimal("999999.990000000"), "USD",
+        ("6ba7b810-9dad-11d1-80b4-00c04fd430c8", "CARD-H7RW2PXK\n", Decimal("999999.990000000"), "USD",
          "Épicerie Zoë n°1", 1e-7, -179.999999999, dt.datetime(2026, 3, 7, 12, 0, 0, 5, tzinfo=utc)),
-        ("6ba7b810-9dad-11d1-80b4-00c04fd430c8", "CARD-A1B2C3D4\n", Decimal("999999.990000000"), "USD",
+        ("6ba7b810-9dad-11d1-80b4-00c04fd430c8", "CARD-H7RW2PXK\n", Decimal("999999.990000000"), "USD",
          "Épicerie Zoë n°1", 1e-7, -179.999999999, dt.datetime(2026, 3, 7, 12, 0, 0, 5, tzinfo=utc)),
     ]
     txns = spark.createDataFrame(rows, schemas.TRANSACTION)

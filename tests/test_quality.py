@@ -12,14 +12,14 @@ from fraudlake.operators import quality as Q
 
 def test_duplicate_transactions_normalize_uuid_spelling(spark):
     df = envelopes(spark, [
-        payload(tx_id="550e8400-e29b-41d4-a716-446655440000"),
-        payload(tx_id="{550E8400-E29B-41D4-A716-446655440000}"),
-        payload(tx_id="urn:uuid:550e8400e29b41d4a716446655440000"),
+        payload(tx_id="3c9be1f4-70d2-4a5b-8e16-92af0c7d4b58"),
+        payload(tx_id="{3C9BE1F4-70D2-4A5B-8E16-92AF0C7D4B58}"),
+        payload(tx_id="urn:uuid:3c9be1f470d24a5b8e1692af0c7d4b58"),
         payload(tx_id="6ba7b810-9dad-11d1-80b4-00c04fd430c8"),
     ])
     out = Q.duplicate_transactions(M.valid_transactions(df)).collect()
     assert len(out) == 1
-    assert out[0].tx_id == "550e8400-e29b-41d4-a716-446655440000" and out[0].messages == 3
+    assert out[0].tx_id == "3c9be1f4-70d2-4a5b-8e16-92af0c7d4b58" and out[0].messages == 3
 
 
 def test_dead_letter_windows_are_tumbling_300s(spark):

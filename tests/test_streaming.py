@@ -29,7 +29,7 @@ def _write_file(spark, folder, name, rows, order):
             os.utime(target, (1_700_000_000 + order, 1_700_000_000 + order))
 
 
-def _msg(i, seconds, card="CARD-A1B2C3D4", body=None):
+def _msg(i, seconds, card="CARD-H7RW2PXK", body=None):
     """A made-up message; ``body`` replaces the payload (some tests pass corrupted ones)."""
     data = body if body is not None else payload(card_id=card, tx_id=f"00000000-0000-4000-8000-{i:012d}")
     return (f"m{i}", T0 + dt.timedelta(seconds=seconds), data, None)
@@ -198,7 +198,7 @@ def test_late_messages_correct_counts_across_a_restart(spark, tmp_path):
     closed = (T0 + dt.timedelta(seconds=10_000)).replace(tzinfo=None)
     assert {k: r.tx_count for k, r in found.items()} == {
         (r.card_id, r.window_start): r.tx_count for r in exact.collect() if r.window_start < closed}
-    first = found["CARD-A1B2C3D4", T0.replace(tzinfo=None)]
+    first = found["CARD-H7RW2PXK", T0.replace(tzinfo=None)]
     assert (first.emitted_count, first.correction_count) == (2, 2)
 
 
@@ -207,7 +207,7 @@ def test_retries_equal_all_pairs_and_old_messages_are_forgotten(spark, tmp_path)
 
     feed = _feed(tmp_path)
     paths = SI.StreamPaths(str(tmp_path / "out"))
-    bad = lambda i, s, card="CARD-A1B2C3D4": _msg(i, s, body=payload(card_id=card, amount=-1))
+    bad = lambda i, s, card="CARD-H7RW2PXK": _msg(i, s, body=payload(card_id=card, amount=-1))
     rows = [bad(0, 0), _msg(1, 0), _msg(2, 300), _msg(3, 300.5), bad(4, 290), _msg(5, 100, card="CARD-ZZZZZZZZ"), bad(6, 700),
             _msg(7, 699), _msg(8, 650), _msg(9, 702), bad(10, 3, card="?"), _msg(11, 9, body=b"[]")]
     far = _msg(20, 9 * 86_400)

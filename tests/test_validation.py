@@ -63,11 +63,11 @@ CASES = [
     (payload(lat=91, lon="x"), 14),
     # Leniency
     (payload(tx_id="6ba7b810-9dad-11d1-80b4-00c04fd430c8"), None),
-    (payload(tx_id="{550e8400-e29b-41d4-a716-446655440000}"), None),
-    (payload(tx_id="urn:uuid:550e8400-e29b-41d4-a716-446655440000"), None),
-    (payload(tx_id="550E8400E29B41D4A716446655440000"), None),
-    (payload(card_id="CARD-A1B2C3D4\n"), None),
-    (payload(card_id="CARD-A1B2C3D4\r"), 7),
+    (payload(tx_id="{3c9be1f4-70d2-4a5b-8e16-92af0c7d4b58}"), None),
+    (payload(tx_id="urn:uuid:3c9be1f4-70d2-4a5b-8e16-92af0c7d4b58"), None),
+    (payload(tx_id="3C9BE1F470D24A5B8E1692AF0C7D4B58"), None),
+    (payload(card_id="CARD-H7RW2PXK\n"), None),
+    (payload(card_id="CARD-H7RW2PXK\r"), 7),
     (payload(timestamp="2026-03-07"), None),
     (payload(timestamp="2026-03-07T12:00:00"), None),
     (payload(timestamp="2026-03-07T12:00:00.123456789+05:30"), None),
@@ -139,7 +139,7 @@ def test_typed_fields_of_valid_messages(spark):
     df = envelopes(spark, [
         payload(),
         payload(amount=True, timestamp="2026-03-07T12:00:00.123456789+05:30"),
-        payload(timestamp="2026-03-07", card_id="CARD-A1B2C3D4\n", amount=12),
+        payload(timestamp="2026-03-07", card_id="CARD-H7RW2PXK\n", amount=12),
     ])
     rows = M.valid_transactions(df).orderBy("message_id").collect()
     assert [r.amount for r in rows] == [72.25, 1, 12]
@@ -147,7 +147,7 @@ def test_typed_fields_of_valid_messages(spark):
     assert rows[0].event_timestamp.replace(tzinfo=utc) == dt.datetime(2026, 3, 7, 12, 0, tzinfo=utc)
     assert rows[1].event_timestamp == dt.datetime(2026, 3, 7, 6, 30, 0, 123456)
     assert rows[2].event_timestamp == dt.datetime(2026, 3, 7)
-    assert rows[2].card_id == "CARD-A1B2C3D4\n"
+    assert rows[2].card_id == "CARD-H7RW2PXK\n"
     assert rows[0].lat == 48.2 and rows[0].lon == 16.37
 
 
