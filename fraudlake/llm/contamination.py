@@ -112,13 +112,16 @@ def _shards(texts: pd.Series) -> Iterator[list[str]]:
 def _search(phrases: Phrases, text: Column) -> Column:
     from pyspark.sql import SparkSession
 
-    shared = SparkSession.active().sparkContext.broadcast(phrases)
+    # Plain parts, as tasks carry this module's functions but may not import its classes.
+    parts = (phrases.places, phrases.words, phrases.lengths, phrases.items, phrases.first_owner, phrases.owners)
+    shared = SparkSession.active().sparkContext.broadcast(parts)
 
     @F.pandas_udf(f"n_words long, spans {RANGES}, items array<string>")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own, names = Phrases(*shared.value), ("n_words", "spans", "items")
         for texts in batches:
-            parts = [pd.DataFrame(dict(zip(("n_words", "spans", "items"), search_shard(s, shared.value)))) for s in _shards(texts)]
-            yield pd.concat(parts) if parts else pd.DataFrame({"n_words": [], "spans": [], "items": []})
+            results = [pd.DataFrame(dict(zip(names, search_shard(shard, own)))) for shard in _shards(texts)]
+            yield pd.concat(results) if results else pd.DataFrame(columns=names)
 
     return found(text)
 
