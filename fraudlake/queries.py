@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fraudlake.functions.checks import validate
 from fraudlake.operators import asof as A
@@ -415,7 +416,7 @@ def silver_lookup_layout(spark: SparkSession, base: str) -> DataFrame:
     out = new_work_dir(spark, "silver-lookup")
     silver = _silver(spark, base)
     U.write_lookup_layout(silver, out, LOOKUP_BLOCK_ROWS)
-    return spark.read.schema(silver.schema.add("block", "bigint")).parquet(out).select(
+    return spark.read.schema(StructType([*silver.schema.fields, StructField("block", LongType())])).parquet(out).select(
         "tx_id", "card_id", "merchant_id", "event_date", "window_start", "block")
 
 
