@@ -174,7 +174,7 @@ def lookup_blocks(silver: DataFrame, block_rows: int, keys: tuple[str, str] = ("
     blocks = 1 + rows // block_rows
     strips = max(1, round(blocks**0.5))
     first, second = keys
-    # A value with many rows takes strips of its own width; its rows are dealt by the second key alone.
+    # Equal values stay in one strip, so a busy one makes its strip larger; the second cut spreads it over tasks.
     strip = F.spark_partition_id().alias("_strip")
     cut = silver.repartitionByRange(strips, first).select("*", strip)
     order = ["_strip", second, first]
