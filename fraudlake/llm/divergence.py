@@ -138,7 +138,7 @@ def quality_rules(
     results = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "class_distance", "word_distance", "kept")
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in results]
     common = sorted({word for ref in usual for word in ref.words})
-    text = F.coalesce(F.col(f"row.`{text_col}`") if text_col in docs.columns else F.col(text_col), F.lit(""))
+    text = F.coalesce(F.col(f"row.`{text_col}`") if text_col in docs.columns else F.col(f"row.{text_col}"), F.lit(""))
     rows = docs.select(F.struct(*kept).alias("row")).withColumn("text", text)
     rows = _with_classes(rows).withColumn("_words", _words(F.col("text")))
     lines = F.filter(F.split("text", "\n"), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]")))

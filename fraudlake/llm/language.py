@@ -39,18 +39,22 @@ class LanguageModel:
     def __init__(self, languages: list[str], words: Table, by_size: dict[int, Table]):
         self.languages, self.words, self.by_size = languages, words, by_size
         self.known: dict[str, int] = {}
-        self.scores = np.zeros((KNOWN_AT_ONCE, len(languages)))
+        # The last column says whether the word is familiar.
+        self.scores = np.zeros((KNOWN_AT_ONCE, len(languages) + 1))
 
-    def word_score(self, word: str) -> np.ndarray | float:
-        """Log score per language: the word's own, else of its longest known n-grams, else nothing."""
+    def word_score(self, word: str) -> tuple[np.ndarray | float, bool]:
+        """Log score per language: the word's own, else of its longest known n-grams, else nothing.
+
+        Also whether the word is familiar: known itself, or by an n-gram of full length.
+        """
         place = self.words.places.get(word)
         if place is not None:
-            return self.words.logs[place]
+            return self.words.logs[place], True
         for size, table in self.by_size.items():
             rows = [row for row in map(table.places.get, grams(word, size)) if row is not None]
             if rows:
-                return table.logs[rows].sum(axis=0) / len(rows)
-        return 0.0
+                return table.logs[rows].sum(axis=0) / len(rows), size == LONGEST_GRAM
+        return 0.0, False
 
     def _places(self, words: list[str]) -> np.ndarray:
         """Rows of ``scores`` for the words, each different word scored once while it is remembered."""
@@ -59,21 +63,23 @@ class LanguageModel:
             self.known.clear()
             fresh = set(words)
         for word in fresh:
-            self.scores[len(self.known)] = self.word_score(word)
+            score, familiar = self.word_score(word)
+            self.scores[len(self.known), :-1] = score
+            self.scores[len(self.known), -1] = familiar
             self.known[word] = len(self.known)
         return np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Most likely language and its share of the likelihood; ``und`` and 0 without a letter."""
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """Most likely language, its share of the likelihood, and the share of familiar words; ``und`` and 0 without a letter."""
         words = WORD.findall((text or "").lower())
         if not words or not self.languages:
-            return UNDETERMINED, 0.0
-        total = np.zeros(len(self.languages))
+            return UNDETERMINED, 0.0, 0.0
+        total = np.zeros(len(self.languages) + 1)
         for at in range(0, len(words), KNOWN_AT_ONCE):
             total += self.scores[self._places(words[at : at + KNOWN_AT_ONCE])].sum(axis=0)
-        likelihood = np.exp(total - total.max())
+        likelihood = np.exp(total[:-1] - total[:-1].max())
         best = int(np.argmax(likelihood))
-        return self.languages[best], float(likelihood[best] / likelihood.sum())
+        return self.languages[best], float(likelihood[best] / likelihood.sum()), float(total[-1] / len(words))
 
 
 def _log_table(counts: DataFrame, item: str, languages: list[str], least: int) -> Table:
@@ -135,23 +141,24 @@ def fit(
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to every row; existing columns of these names are replaced.
+    """Add ``lang_pred``, ``score`` and ``familiar`` (both 0 to 1) to every row; existing columns of these names are replaced.
 
-    Null texts and texts without a letter get ``und`` and 0. Equal scores go to
-    the language first in alphabetical order.
+    ``score`` only weighs the learned languages against each other, so a text in any
+    other language may well get a high one. ``familiar``, the share of words that the model knows
+    whole or by an n-gram of full length, is low there. Null texts and texts without a letter
+    get ``und``, 0 and 0. Equal scores go to the language first in alphabetical order.
     """
+    results = ("lang_pred", "score", "familiar")
     tables = [(table.places, table.logs) for table in (model.words, *model.by_size.values())]
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, list(model.by_size), tables))
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang_pred string, score double, familiar double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         languages, sizes, (words, *by_size) = shared.value
         own = LanguageModel(languages, Table(*words), {n: Table(*table) for n, table in zip(sizes, by_size)})
         for texts in batches:
-            yield pd.DataFrame([own.predict(t) for t in texts], columns=["lang", "score"])
+            yield pd.DataFrame([own.predict(t) for t in texts], columns=results)
 
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in results]
     call: Column = predicted.asNondeterministic()(F.col(text_col))  # a filter on the result does not run it again
-    return docs.select(*kept, call.alias("_language")).select(
-        *kept, F.col("_language.lang").alias("lang_pred"), F.col("_language.score").alias("score")
-    )
+    return docs.select(*kept, call.alias("_language")).select(*kept, *(F.col(f"_language.{c}") for c in results))

@@ -146,11 +146,12 @@ def find_secrets(
 
     Returns the columns of ``versions`` without the text, plus ``findings``, an
     array of ``start, rank, end, kind`` (``rank`` is the rule's place in
-    ``rules``), empty where a text is clean, null or empty. Repeated rows stay.
+    ``rules``), empty where a text is clean, null or empty. Repeated rows stay;
+    a column of that name is replaced.
     """
     fresh = update_ledger(versions, text_col, ledger, rules)
     every = fresh if ledger is None else fresh.unionByName(ledger.select(fresh.columns))
-    kept = [F.col(f"`{c}`") for c in versions.columns if c != text_col]
+    kept = [F.col(f"`{c}`") for c in versions.columns if c not in (text_col, "findings")]
     paths = versions.select(F.struct(*kept).alias("path"), blob_id(F.col(text_col)).alias("blob"))
     found = findings_by_blob(every, rules)
     none = F.array().cast(found.schema["findings"].dataType)
