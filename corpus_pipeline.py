@@ -9,25 +9,36 @@ from fraudlake.llm import divergence, jobs, language, packing, secrets, simhash
 from fraudlake.session import staged
 
 
+#: Share of familiar words under which a text counts as written in a language that no document is labelled with.
+LEAST_FAMILIAR = 0.8
+
+
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """The documents as one column, ``doc``, so that no result takes the place of a column of theirs."""
+    return docs.select(F.struct("*").alias("doc"))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognizable language, and note it where it was missing."""
-    found = language.predict_language(docs, language.fit(docs))
-    known = found.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.5))
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = language.predict_language(_wrapped(docs), language.fit(docs), text_col="doc.text")
+    sure = (F.col("score") >= 0.5) & (F.col("familiar") >= LEAST_FAMILIAR)
+    known = found.filter((F.col("lang_pred") != language.UNDETERMINED) & sure)
+    return known.select(F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred")).alias("doc")).select("doc.*")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat themselves or don't read like their language."""
-    return divergence.quality_rules(docs, divergence.references(docs)).filter("kept").select(docs.columns)
+    judged = divergence.quality_rules(_wrapped(docs), divergence.references(docs), text_col="doc.text")
+    return judged.filter("kept").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every near-duplicate group: that with the smallest id, null ids last."""
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    keyed = staged(docs.withColumn("row_key", order), "keyed-documents")
-    groups = simhash.near_duplicates(keyed, id_col="row_key", shingle_words=4, max_bits=4)
+    keyed = staged(docs.select(F.struct("*").alias("doc"), order.alias("row_key")), "keyed-documents")
+    groups = simhash.near_duplicates(keyed, id_col="row_key", text_col="doc.text", shingle_words=4, max_bits=4)
     first = groups.filter(F.col("row_key") == F.col("component_id")).select("row_key.row")
-    return keyed.join(first, F.col("row_key.row") == F.col("row"), "left_semi").select(docs.columns)
+    return keyed.join(first, F.col("row_key.row") == F.col("row"), "left_semi").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
