@@ -57,7 +57,8 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     _small_batches(spark)
     docs = _table(spark, folder, "documents").select("doc_id", "text", (_fold("doc_id", 10) == 0).alias("held_out"))
     model = context_tree.fit(docs.filter(~F.col("held_out")))
-    return context_tree.score(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    scores = context_tree.score(docs, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +99,9 @@ def byte_bpe_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition counts of every document and whether it reads like its language."""
     docs = _table(spark, folder, "documents")
-    return divergence.quality_rules(docs.select("doc_id", "text"), divergence.references(docs)).drop("text")
+    judged = divergence.quality_rules(docs.select("doc_id", "text"), divergence.references(docs)).drop("text")
+    distances = ["class_distance", "word_distance"]
+    return judged.select(*(c for c in judged.columns if c not in distances), *distances)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
