@@ -11,6 +11,8 @@ from fraudlake.session import staged
 
 #: Share of familiar words under which a text counts as written in a language that no document is labelled with.
 LEAST_FAMILIAR = 0.8
+#: Texts of fewer characters have too few words for that share to tell.
+LEAST_CHARS = 200
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -21,7 +23,8 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognizable language, and note it where it was missing."""
     found = language.predict_language(_wrapped(docs), language.fit(docs), text_col="doc.text")
-    sure = (F.col("score") >= 0.5) & (F.col("familiar") >= LEAST_FAMILIAR)
+    familiar = (F.col("familiar") >= LEAST_FAMILIAR) | (F.length("doc.text") < LEAST_CHARS)
+    sure = (F.col("score") >= 0.5) & familiar
     known = found.filter((F.col("lang_pred") != language.UNDETERMINED) & sure)
     return known.select(F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred")).alias("doc")).select("doc.*")
 
