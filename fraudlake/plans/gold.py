@@ -63,11 +63,17 @@ def gold_rows(silver: DataFrame, first_day, last_day) -> DataFrame:
     return _as_gold(days)
 
 
-def _as_gold(silver: DataFrame) -> DataFrame:
-    summary = daily_summary(silver, money_scale=9, per_day=True)
+def _as_gold(silver: DataFrame, grain: str = "transaction") -> DataFrame:
+    summary = daily_summary(silver, grain, money_scale=9, per_day=True)
     return summary.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.GOLD.fields])
 
 
+def message_rows(silver: DataFrame) -> DataFrame:
+    """One row per message with its largest window count. Its Silver rows agree on all else, so no rows need sorting."""
+    return silver.groupBy("event_date", "message_id", "card_id", "amount", "risk_zone", "risk_score").agg(
+        F.max("window_tx_count").alias("window_tx_count"))
+
+
 def refresh(spark: SparkSession, silver: DataFrame, gold_path: str, first_day, last_day) -> RefreshResult:
     """Recompute days ``first_day``..``last_day`` from ``silver`` and upsert them into Gold."""
     prepare(spark)
@@ -119,8 +125,8 @@ def ingest_to_gold(spark: SparkSession, messages: DataFrame, paths: IngestPaths,
     written: a second run over the same messages changes nothing.
     """
     dates = ingest_increment(spark, messages, paths).event_dates
-    silver = read_silver(spark, paths.silver).withColumn("tx_id", F.col("message_id"))
-    fresh = _as_gold(silver.join(dates, "event_date", "left_semi")).select(*GOLD_COLUMNS)
+    silver = read_silver(spark, paths.silver).join(dates, "event_date", "left_semi")
+    fresh = _as_gold(message_rows(silver), grain="window").select(*GOLD_COLUMNS)
     return _upsert(staged(fresh.subtract(read_gold(spark, gold_path)), "gold-days"), gold_path)
 
 
