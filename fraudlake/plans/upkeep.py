@@ -160,7 +160,8 @@ GROUP BY 2
 """
 
 
-ROWS_PER_TASK = 5_000_000
+#: Rows that a task sorts and writes, about 100 MB of them.
+ROWS_PER_TASK = 250_000
 
 
 def lookup_blocks(silver: DataFrame, block_rows: int, keys: tuple[str, str] = ("card_id", "merchant_id")) -> DataFrame:

@@ -86,3 +86,11 @@ def test_lookups_by_card_or_merchant_read_few_blocks(spark, tables, tmp_path):
         low, high, held = blocks[key].min(), blocks[key].max(), blocks[key].apply(set)
         wasted = [sum((low <= v) & (v <= high)) - sum(v in some for some in held) for v in rows[key].unique()]
         assert sum(wasted) / len(wasted) <= 3 * len(blocks) ** 0.5
+
+
+def test_lookup_blocks_are_sorted_by_several_tasks(spark):
+    from fraudlake.plans.upkeep import lookup_blocks
+
+    rows = spark.range(600_000).selectExpr("'card-' || id % 997 AS card_id", "'shop-' || id % 89 AS merchant_id")
+    per_task = lookup_blocks(rows, 250).groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 1 and max(r["count"] for r in per_task) < 500_000
