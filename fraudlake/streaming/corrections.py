@@ -2,73 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fraudlake.functions.checks import validate
-from fraudlake.operators.messages import valid_rows
 from fraudlake.operators.velocity import SLIDE_SECONDS, WINDOW_SECONDS, bucket_of, bucket_start
-from fraudlake.streaming.ingest import SALTS, WATERMARK_DELAY, StreamPaths, _start, deduplicated
-
-COUNTS = "card_id string, bucket long, emitted long, late long"
+from fraudlake.streaming.ingest import WATERMARK_DELAY, StreamPaths, _start, deduplicated
+from fraudlake.streaming.windows import Held, OpenWindows
 
 
-def _counter(length_s: int, slide_s: int):
-    def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Hold the count of an open window until it closes; messages for a closed one are corrections and leave no state."""
-        card, bucket, _ = key
-        if card is None:  # rows that only carry the clock
-            return
-        closes = (int(bucket) * slide_s + length_s) * 1000
-        held = state.get[0] if state.exists else 0
-        fresh = 0 if state.hasTimedOut else sum(map(len, batches))
-        if not state.hasTimedOut and closes > state.getCurrentWatermarkMs():
-            state.update((held + fresh,))
-            state.setTimeoutTimestamp(closes)
-            return
-        if state.exists:
-            state.remove()
-        yield pd.DataFrame({"card_id": [card], "bucket": [bucket], "emitted": [held], "late": [fresh]})
+def closing_counts(held: Held, slide_s: int = SLIDE_SECONDS) -> DataFrame:
+    """Counts per card and window that a micro-batch emits: of the windows it closes, and of its messages for closed ones.
 
-    return count
+    The latter are corrections. Messages are counted per slide first, so a busy card's window is never one task's.
+    """
+    buckets = held.messages.groupBy("card_id", bucket_of(F.col("publish_time"), slide_s).alias("_b"), "arrived").agg(F.count("*").alias("n"))
+    spread = buckets.select(
+        "card_id", "arrived", "n", F.explode(F.sequence(F.col("_b") - (held.length_s // slide_s - 1), F.col("_b"))).alias("bucket"))
+    start = bucket_start(F.col("bucket"), slide_s)
+    due = spread.withColumn("correction", held.closed(start)).where(held.closes(start) | (F.col("correction") & F.col("arrived")))
+    return due.groupBy("card_id", "bucket", "correction").agg(F.sum("n").alias("n"))
 
 
-def corrected_velocity(messages: DataFrame, delay: str = WATERMARK_DELAY, length_s: int = WINDOW_SECONDS,
-                       slide_s: int = SLIDE_SECONDS) -> DataFrame:
-    """A stream of counts per card and window: one as it closes, and further ones for late messages.
+def corrected_velocity_query(messages: DataFrame, paths: StreamPaths, delay: str = WATERMARK_DELAY, available_now: bool = True,
+                             length_s: int = WINDOW_SECONDS, slide_s: int = SLIDE_SECONDS) -> StreamingQuery:
+    """Write counts and corrections to Parquet, per micro-batch in folders of their own (``correction=false`` and ``true``).
 
-    Redelivered messages never count, however late, so all message ids stay in state;
-    windows leave it as they close. A busy card's window is counted in several parts: add up what a window has.
+    Redelivered messages never count, however late, so all message ids stay in state; messages are held until their windows close.
     """
-    valid = valid_rows(validate(deduplicated(messages)))
-    newest = bucket_of(F.col("publish_time"), slide_s)
-    # Spark drops rows whose event time is behind the watermark. So the rows to count have
-    # none, and one more row a message moves the watermark on.
-    counted = F.transform(F.sequence(newest - (length_s // slide_s - 1), newest), lambda bucket: F.struct(
-        F.col("card_id"), bucket.alias("bucket"), F.lit(None).cast("timestamp").alias("clock")))
-    tick = F.array(F.struct(F.lit(None).cast("string").alias("card_id"), F.lit(None).cast("long").alias("bucket"),
-                            F.col("publish_time").alias("clock")))
-    salt = F.pmod(F.xxhash64("message_id"), F.lit(SALTS)).alias("salt")
-    spread = valid.select(salt, F.inline(F.concat(counted, tick))).withWatermark("clock", delay)
-    return spread.groupBy("card_id", "bucket", "salt").applyInPandasWithState(
-        _counter(length_s, slide_s), COUNTS, "n long", "append", GroupStateTimeout.EventTimeTimeout)
+    name = "corrected_velocity"
+    windows = OpenWindows(messages.sparkSession, paths.held(name), ("card_id",), delay, length_s, slide_s)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = closing_counts(windows.arrive(batch, batch_id, distinct=True), slide_s)
+        counts.write.mode("overwrite").partitionBy("correction").parquet(f"{paths.sink(name)}/batch_id={batch_id}")
 
-def corrected_velocity_query(messages: DataFrame, paths: StreamPaths, delay: str = WATERMARK_DELAY,
-                             available_now: bool = True) -> StreamingQuery:
-    """Append counts and corrections to Parquet, in folders of their own (``correction=false`` and ``true``)."""
-    counts = corrected_velocity(messages, delay)
-    parts = F.explode(F.array(F.struct(F.lit(False).alias("correction"), F.col("emitted").alias("n")),
-                              F.struct(F.lit(True).alias("correction"), F.col("late").alias("n")))).alias("part")
-    rows = counts.select("card_id", "bucket", parts).select("card_id", "bucket", "part.*").where(F.col("n") > 0)
-    writer = rows.writeStream.format("parquet").outputMode("append").partitionBy("correction").option(
-        "path", paths.sink("corrected_velocity"))
-    return _start(writer, "corrected_velocity", paths, available_now)
+    distinct = deduplicated(messages.select("message_id", "publish_time", "data"))
+    return _start(distinct.writeStream.foreachBatch(write), name, paths, available_now)
 
 
 def read_corrected_velocity(spark: SparkSession, paths: StreamPaths, slide_s: int = SLIDE_SECONDS) -> DataFrame:

@@ -260,3 +260,13 @@ def test_sessions_equal_plain_merging_in_any_order(spark, tmp_path):
     at = lambda t: int((t.replace(tzinfo=dt.timezone.utc) - T0).total_seconds())
     found = SV.read_card_sessions(spark, paths).collect()
     assert sorted([at(r.session_start), at(r.session_end), r.transactions] for r in found) == merged
+
+
+def test_corrected_counts_keep_only_message_ids_in_state(spark, tmp_path):
+    from fraudlake.streaming import corrections as SC
+
+    feed = _feed(tmp_path)
+    _write_file(spark, feed, "a", [_msg(i, i * 70) for i in range(12)], 1)
+    query = SC.corrected_velocity_query(read_envelope_stream(spark, feed), SI.StreamPaths(str(tmp_path / "out")))
+    SI.await_all([query])
+    assert [s["numRowsTotal"] for s in query.recentProgress[0]["stateOperators"]] == [12]
