@@ -474,13 +474,13 @@ def ingest_stream(spark: SparkSession, base: str) -> DataFrame:
 def stream_velocity(spark: SparkSession, base: str) -> DataFrame:
     paths = _stream_paths(spark, "stream-velocity")
     SI.await_all([SV.velocity_query(_feed(spark, base), paths)])
-    return spark.read.schema(SV.VELOCITY_SCHEMA).parquet(paths.sink("velocity"))
+    return SV.read_velocity(spark, paths)
 
 
 def stream_high_velocity_alerts(spark: SparkSession, base: str) -> DataFrame:
     paths = _stream_paths(spark, "stream-alerts")
     SI.await_all([SV.velocity_query(_feed(spark, base), paths, threshold=5, name="alerts")])
-    return spark.read.schema(SV.VELOCITY_SCHEMA).parquet(paths.sink("alerts"))
+    return SV.read_velocity(spark, paths, "alerts")
 
 
 def stream_bronze_append(spark: SparkSession, base: str) -> DataFrame:
@@ -495,7 +495,7 @@ def stream_dead_letters(spark: SparkSession, base: str) -> DataFrame:
     SI.await_all([SI.dead_letter_query(_feed(spark, base), paths)])
     schema = ("message_id string, publish_time timestamp, original_payload string, rule int, "
               "error_type string, error_message string, window_start timestamp")
-    return spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(paths.sink("dead_letters"))
+    return spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(paths.sink("dead_letters")).drop("batch_id")
 
 
 def stream_dedup_messages(spark: SparkSession, base: str) -> DataFrame:

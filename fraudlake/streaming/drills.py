@@ -95,7 +95,7 @@ def stream_late_data(spark: SparkSession, base: str, delay: str = "60 seconds")
     paths = SI.StreamPaths(f"{root}/sinks")
     stream = read_envelope_stream(spark, f"{feed}/chunk-*", max_files_per_trigger=1)
     SI.await_all([SV.velocity_query(stream, paths, delay=delay)])
-    streamed = spark.read.schema(SV.VELOCITY_SCHEMA).parquet(paths.sink("velocity"))
+    streamed = SV.read_velocity(spark, paths)
     valid = valid_rows(validate(dedup_messages(messages)))
     exact = window_counts(valid, "card_id", "publish_time")
     return late_data_report(streamed, exact)

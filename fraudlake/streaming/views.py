@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudlake.functions.checks import validate
 from fraudlake.operators.messages import valid_rows
 from fraudlake.operators.risk import with_default_zone, with_score
-from fraudlake.streaming.ingest import StreamPaths, _start, deduplicated, velocity_counts
+from fraudlake.operators.velocity import window_counts
+from fraudlake.streaming.ingest import StreamPaths, _start, deduplicated
+from fraudlake.streaming.windows import OpenWindows
 
 
 VELOCITY_SCHEMA = "card_id string, window_start timestamp, tx_count bigint"
@@ -17,12 +19,24 @@ VELOCITY_SCHEMA = "card_id string, window_start timestamp, tx_count bigint"
 
 def velocity_query(messages: DataFrame, paths: StreamPaths, threshold: int | None = None,
                    delay: str = "60 seconds", name: str = "velocity", available_now: bool = True) -> StreamingQuery:
-    """Append each closed (card, window) count to Parquet; with ``threshold``, only counts above it."""
-    counts = velocity_counts(messages, delay)
-    if threshold is not None:
-        counts = counts.where(F.col("tx_count") > threshold)
-    writer = counts.writeStream.format("parquet").outputMode("append").option("path", paths.sink(name))
-    return _start(writer, name, paths, available_now)
+    """Write each closed (card, window) count to Parquet, a folder per micro-batch; with ``threshold``, only counts above it."""
+    windows = OpenWindows(messages.sparkSession, paths.held(name), ("card_id",), delay)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        held = windows.arrive(batch.select("message_id", "publish_time", "data"), batch_id)
+        counts = window_counts(held.messages, "card_id", "publish_time").where(held.closes(F.col("window_start")))
+        if threshold is not None:
+            counts = counts.where(F.col("tx_count") > threshold)
+        counts.select("card_id", "window_start", "tx_count").write.mode("overwrite").parquet(f"{paths.sink(name)}/batch_id={batch_id}")
+
+    return _start(messages.writeStream.foreachBatch(write), name, paths, available_now)
+
+
+def read_velocity(spark, paths: StreamPaths, name: str = "velocity") -> DataFrame:
+    """Counts written by :func:`velocity_query` so far."""
+    if not _exists(spark, paths.sink(name)):
+        return spark.createDataFrame([], VELOCITY_SCHEMA)
+    return spark.read.schema(VELOCITY_SCHEMA).parquet(paths.sink(name)).select("card_id", "window_start", "tx_count")
 
 
 def dedup_query(messages: DataFrame, paths: StreamPaths, retention: str | None = None,

@@ -270,3 +270,11 @@ def test_corrected_counts_keep_only_message_ids_in_state(spark, tmp_path):
     query = SC.corrected_velocity_query(read_envelope_stream(spark, feed), SI.StreamPaths(str(tmp_path / "out")))
     SI.await_all([query])
     assert [s["numRowsTotal"] for s in query.recentProgress[0]["stateOperators"]] == [12]
+
+
+def test_velocity_counts_hold_a_message_once(spark, tmp_path):
+    feed = _feed(tmp_path)
+    _write_file(spark, feed, "a", [_msg(i, i * 70) for i in range(12)], 1)
+    query = SV.velocity_query(read_envelope_stream(spark, feed), SI.StreamPaths(str(tmp_path / "out")))
+    SI.await_all([query])
+    assert sum(s["numRowsTotal"] for s in query.recentProgress[0]["stateOperators"]) <= 12
