@@ -278,3 +278,19 @@ def test_velocity_counts_hold_a_message_once(spark, tmp_path):
     query = SV.velocity_query(read_envelope_stream(spark, feed), SI.StreamPaths(str(tmp_path / "out")))
     SI.await_all([query])
     assert sum(s["numRowsTotal"] for s in query.recentProgress[0]["stateOperators"]) <= 12
+
+
+def test_open_windows_hold_a_message_once_and_dead_letters_remember_rejects_only(spark, tmp_path):
+    feed = _feed(tmp_path)
+    valid = [_msg(i, i * 7) for i in range(30)]
+    rejected = [_msg(100 + i, i, body=b"made up, not json") for i in range(60)]  # all in one window
+    _write_file(spark, feed, "a", valid + rejected, 1)
+    paths = SI.StreamPaths(str(tmp_path / "out"))
+    queries = SI.ingest_stream(spark, feed, paths)
+    SI.await_all(queries)
+    state = sum(s["numRowsTotal"] for p in queries[2].recentProgress[:1] for s in p["stateOperators"])
+    assert state + spark.read.parquet(paths.held("silver")).where("valid").count() == len(valid)
+    remembered = sum(s["numRowsTotal"] for s in queries[1].lastProgress["stateOperators"])
+    assert remembered == len(rejected)
+    dead = spark.read.json(paths.sink("dead_letters"))
+    assert dead.count() == len(rejected)
