@@ -294,3 +294,14 @@ def test_open_windows_hold_a_message_once_and_dead_letters_remember_rejects_only
     assert remembered == len(rejected)
     dead = spark.read.json(paths.sink("dead_letters"))
     assert dead.count() == len(rejected)
+
+
+def test_retries_remember_ids_of_rejects_only_on_their_side(spark, tmp_path):
+    from fraudlake.streaming import retries as SR
+
+    feed = _feed(tmp_path)
+    _write_file(spark, feed, "a", [_msg(i, i) for i in range(9)] + [_msg(9, 9, body=payload(card_id="CARD-H7RW2PXK", amount=-1))], 1)
+    query = SR.retries_query(*(read_envelope_stream(spark, feed) for _ in range(2)), SI.StreamPaths(str(tmp_path / "out")))
+    SI.await_all([query])
+    ids = [s["numRowsTotal"] for s in query.recentProgress[0]["stateOperators"] if "dedupe" in s["operatorName"].lower()]
+    assert sorted(ids) == [1, 10]
