@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlake.functions.checks import validate
@@ -26,14 +26,19 @@ CHUNKS = 8
 
 
 def stage_chunks(spark: SparkSession, messages: DataFrame, staging: str, chunks: int = CHUNKS) -> list[str]:
-    """Write ``messages`` as ``chunks`` files, each a contiguous run of table order; return them in order.
+    """Write ``messages``, as read from a table, as ``chunks`` files, each a run of table order; return them in order.
 
-    Range partitioning on the row position spreads the rows over ``chunks``
-    tasks without a global sort in one task.
+    Table order is that of the table's files by name, and of the rows in them. A row's place
+    follows from the sizes of the files before its own, so nothing is sorted. A file is one micro-batch,
+    in which the order of rows does not matter.
     """
-    pos = messages.withColumn("_pos", F.monotonically_increasing_id())
-    staged = pos.repartitionByRange(chunks, "_pos").sortWithinPartitions("_pos").drop("_pos")
-    staged.write.parquet(staging)
+    rows = messages.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = rows.groupBy("_file").agg(F.count("*").alias("_n"))
+    places = files.select("_file", (F.sum("_n").over(Window.orderBy("_file")) - F.col("_n")).alias("_before"),
+                          F.sum("_n").over(Window.partitionBy()).alias("_all"))
+    chunk = F.expr(f"int((_before + _row) * {chunks} div _all)").alias("_chunk")
+    placed = rows.join(F.broadcast(places), "_file").select(*messages.columns, chunk)
+    placed.repartitionById(chunks, "_chunk").drop("_chunk").write.parquet(staging)
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(staging)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -64,9 +69,9 @@ def ingest_stream_restart(spark: SparkSession, base: str) -> DataFrame:
     paths = SI.StreamPaths(f"{root}/sinks")
     files = stage_chunks(spark, messages, f"{root}/staging")
     release(spark, files, feed)
-    running = SI.ingest_stream(spark, f"{feed}/chunk-*", paths, max_files_per_trigger=1, available_now=False)
-    for query in running:
-        while query.isActive and not query.recentProgress:
+    bronze, dead_letters, silver = SI.ingest_stream(spark, f"{feed}/chunk-*", paths, max_files_per_trigger=1, available_now=False)
+    for query in (bronze, silver, dead_letters):  # dead letters come from Silver's micro-batches
+        while query.isActive and not any("addBatch" in p["durationMs"] for p in query.recentProgress):
             time.sleep(0.05)
         query.stop()
         if query.exception() is not None:

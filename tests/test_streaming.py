@@ -305,3 +305,26 @@ def test_retries_remember_ids_of_rejects_only_on_their_side(spark, tmp_path):
     SI.await_all([query])
     ids = [s["numRowsTotal"] for s in query.recentProgress[0]["stateOperators"] if "dedupe" in s["operatorName"].lower()]
     assert sorted(ids) == [1, 10]
+
+
+def test_ingest_writes_rejects_of_many_micro_batches_in_one_go(spark, tmp_path):
+    feed = _feed(tmp_path)
+    for n in range(4):  # made-up rejects of one window, the first of them delivered again each time
+        _write_file(spark, feed, f"f{n}", [_msg(i, i, body=b"made up, not json") for i in (0, n + 1)] + [_msg(50 + n, n)], n + 1)
+    paths = SI.StreamPaths(str(tmp_path / "out"))
+    SI.await_all(SI.ingest_stream(spark, feed, paths, max_files_per_trigger=1))
+    dead = spark.read.json(paths.sink("dead_letters"))
+    assert sorted(r.message_id for r in dead.collect()) == [f"m{i}" for i in range(5)]
+    assert dead.select("batch_id").distinct().count() == 1
+
+
+def test_feed_follows_the_table_s_files_by_name(spark, tmp_path):
+    from fraudlake.sources import read_envelope
+    from fraudlake.streaming.drills import stage_chunks
+
+    table = _feed(tmp_path)
+    _write_file(spark, table, "a", [_msg(i, i) for i in range(3)], 1)
+    _write_file(spark, table, "b", [_msg(i, i) for i in range(3, 40)], 2)  # larger files are read first
+    chunks = stage_chunks(spark, read_envelope(spark, table), str(tmp_path / "staging"), 4)
+    ids = [sorted(int(r.message_id[1:]) for r in spark.read.parquet(c).collect()) for c in chunks]
+    assert ids == [list(range(n, n + 10)) for n in range(0, 40, 10)]
